@@ -141,7 +141,7 @@ def parsed_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
 
 
 def _text_fields() -> list[Column]:
-    return [F.col("fields")[i].alias(c) for i, c in enumerate(BRONZE_COLUMNS)]
+    return [F.get(F.col("fields"), i).alias(c) for i, c in enumerate(BRONZE_COLUMNS)]
 
 
 def null_token_fields(parsed: DataFrame) -> DataFrame:
@@ -204,8 +204,11 @@ def split_load(lines: DataFrame, block_lines: int = BLOCK_LINES) -> tuple[DataFr
 
 def load_file_results(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Per file: records parsed, loaded and rejected, first rejected line and load status."""
-    files = lines.select("file_name").distinct()
-    c = classified(parsed_records(lines, block_lines))
+    return file_results(classified(parsed_records(lines, block_lines)), lines.select("file_name").distinct())
+
+
+def file_results(c: DataFrame, files: DataFrame) -> DataFrame:
+    """Per-file outcome from classified records; files without records are LOAD_FAILED."""
     per_file = c.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows_parsed"),
         F.count(F.when(F.col("reason") == "", 1)).alias("rows_loaded"),

@@ -135,6 +135,13 @@ class Warehouse:
             return self.spark.read.parquet(f"{vdir}/{first}").limit(0)
         return self.spark.read.parquet(*paths)
 
+    def read_segment(self, table: str, segment: str, layer: str | None = None) -> DataFrame:
+        """The rows one append wrote (for example the inserts of one load step)."""
+        vdir = self.current_version_dir(table, layer)
+        if vdir is None or segment not in self.segments(table, layer):
+            raise FileNotFoundError(f"table {table} has no segment {segment}")
+        return self.spark.read.parquet(f"{vdir}/{segment}")
+
     def replace(self, table: str, df: DataFrame, layer: str | None = None) -> DataFrame:
         """Write df as a new committed version of the table and return the stored rows."""
         versions = self._versions(table, layer)
