@@ -13,6 +13,7 @@ jobs that only read it; jobs that change a warehouse get their own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bookmart.operators import audit, enrichment, reports, search
 from bookmart.operators import text as text_ops
@@ -402,3 +403,50 @@ def search_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = loads.bronze_append(wh, table(spark, data_dir, "staged_lines"), "staged")
     return search_plan.refresh_index(wh, accepted.select(*BRONZE_COLUMNS), "staged").term_stats
 
+
+
+# -- networks, sketches and learned models ---------------------------------------
+
+def coauthor_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookmart.operators.graph import coauthor_components as components
+
+    return components(_read(spark, data_dir, "bridge_book_author"), _read(spark, data_dir, "dim_author"))
+
+
+def approx_author_book_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookmart.operators.approx import approx_author_book_counts as approx
+
+    return approx(_read(spark, data_dir, "bridge_book_author"), _read(spark, data_dir, "fact_book_ratings"),
+                  _read(spark, data_dir, "dim_author"))
+
+
+def approx_language_book_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from bookmart.operators.approx import approx_language_book_counts as approx
+
+    return approx(_read(spark, data_dir, "fact_book_ratings"), _read(spark, data_dir, "dim_language"))
+
+
+def sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on the training fold, store the model and the catalogue labels; return held-out predictions."""
+    from bookmart.operators import sentiment_model as sm
+
+    wh = _fresh(spark, "sentiment-model")
+    wh.create_layers()
+    training, held = sm.holdout_split(table(spark, data_dir, "rated_descriptions"))
+    model = sm.fit(training)
+    model.write().overwrite().save(f"{wh.root}/models/sentiment")
+    descriptions = table(spark, data_dir, "book_records").where("description IS NOT NULL").select("description").distinct()
+    wh.replace("description_labels", sm.predict(model, descriptions, "description")
+               .select("text", "predicted_label", "model_score"), "audit")
+    return sm.predict(model, held).select("sample_id", "predicted_label")
+
+
+def model_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct catalogue description scored P(positive) - P(negative) by the learned model."""
+    from bookmart.operators import sentiment_model as sm
+
+    training, _ = sm.holdout_split(table(spark, data_dir, "rated_descriptions"))
+    model = sm.fit(training)
+    descriptions = table(spark, data_dir, "book_records").where("description IS NOT NULL").select("description").distinct()
+    return sm.predict(model, descriptions, "description").select(
+        F.col("text").alias("description"), F.col("model_score").alias("ai_sentiment"))

@@ -45,7 +45,8 @@ def check_members(df: DataFrame, column: str, values: DataFrame | list) -> DataF
     """Rows of df whose column value is one of `values` (a list or a one-column frame)."""
     if isinstance(values, list):
         return df.where(F.col(column).isin(values))
-    return df.join(values.select(F.col(values.columns[0]).alias(column)).distinct(), column, "left_semi")
+    keys = values.select(F.col(values.columns[0]).alias(column)).distinct()
+    return df.join(keys, column, "left_semi").select(*df.columns)
 
 
 def key_integrity(silver: dict[str, DataFrame]) -> DataFrame:
