@@ -16,9 +16,9 @@ How records are found without reading a file in one task:
    ``block_lines`` consecutive lines (a bounded window), plus the summed
    totals of the earlier blocks (one row per block). A file holding a third
    of all lines still spreads over many tasks.
-3. The first line of each record is a running maximum computed the same way.
-   Single-line records - nearly all of them - need no grouping; only lines
-   of multi-line records are grouped, and such a group is one record.
+3. The first line of each record is a running maximum computed the same way,
+   and lines are grouped by it: a group is one record, so it is as large as
+   the record and no larger.
 
 Fields are then split by a possessive regular expression that steps over
 quoted segments, so commas and line feeds inside quotes stay in the field.
@@ -45,19 +45,25 @@ _NUM_COLUMNS = ("original_publication_year", "average_rating")
 _BOM = "﻿"
 
 
-def _running(df: DataFrame, value: str, out: str, agg: str, inclusive: bool, block_lines: int) -> DataFrame:
+def _running(df: DataFrame, value: str, out: str, agg: str, inclusive: bool, block_lines: int,
+             file_min: str | None = None) -> DataFrame:
     """Per file, a running sum or max of `value` over lines in line order.
 
     Two levels: a window over each block of consecutive lines, then the
-    combined totals of all earlier blocks of the file.
+    combined totals of all earlier blocks of the file. With ``file_min`` the
+    file-wide minimum of that column is added too, from the same block table.
     """
     fn = F.sum if agg == "sum" else F.max
     end = Window.currentRow if inclusive else -1
     w_local = Window.partitionBy("file_name", "_blk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, end)
     local = df.withColumn("_local", fn(value).over(w_local))
-    totals = df.groupBy("file_name", "_blk").agg(fn(value).alias("_tot"))
+    aggs = [fn(value).alias("_tot")] + ([F.min(file_min).alias("_bmin")] if file_min else [])
+    totals = df.groupBy("file_name", "_blk").agg(*aggs)
     w_blocks = Window.partitionBy("file_name").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    before = totals.select("file_name", "_blk", fn("_tot").over(w_blocks).alias("_before"))
+    cols = ["file_name", "_blk", fn("_tot").over(w_blocks).alias("_before")]
+    if file_min:
+        cols.append(F.min("_bmin").over(Window.partitionBy("file_name")).alias(f"{file_min}_file"))
+    before = totals.select(*cols)
     joined = local.join(before, ["file_name", "_blk"], "left")
     if agg == "sum":
         combined = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
@@ -71,7 +77,9 @@ def staged_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
 
     ``record`` is the raw text: its lines joined by line feeds, without the
     final carriage return and without a leading byte-order mark. Copies of a
-    (file_name, line_no) line are read once.
+    (file_name, line_no) line are read once. The header is the first
+    non-empty record; its line comes from the per-block table of the second
+    running pass, so finding it needs no extra pass over the records.
     """
     base = lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
     first = F.col("line_no") == F.lit(1)
@@ -86,32 +94,30 @@ def staged_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
         F.call_function("div", F.col("line_no"), F.lit(block_lines)).alias("_blk"),
     )
     with_q = _running(base, "_q", "_q_before", "sum", inclusive=False, block_lines=block_lines)
-    starts = with_q.withColumn("_starts", F.pmod(F.col("_q_before"), F.lit(2)) == 0).withColumn(
-        "_ends", F.pmod(F.col("_q_before") + F.col("_q"), F.lit(2)) == 0
+    starts_ = F.pmod(F.col("_q_before"), F.lit(2)) == 0
+    ends_ = F.pmod(F.col("_q_before") + F.col("_q"), F.lit(2)) == 0
+    empty = starts_ & ends_ & F.col("line").isin("", "\r")
+    marked = _running(
+        with_q.select(
+            "file_name", "line_no", "line", "_blk",
+            F.when(starts_, F.col("line_no")).alias("_start_line"),
+            F.when(starts_ & ~empty, F.col("line_no")).alias("_cand"),
+        ),
+        "_start_line", "_rec", "max", inclusive=True, block_lines=block_lines, file_min="_cand",
     )
-    starts = starts.withColumn("_start_line", F.when(F.col("_starts"), F.col("line_no")))
-    marked = _running(starts, "_start_line", "_rec", "max", inclusive=True, block_lines=block_lines)
-
-    single = marked.where(F.col("_starts") & F.col("_ends")).select(
-        "file_name", F.col("line_no").alias("rec_line"), F.col("line").alias("record")
-    )
-    multi = (
-        marked.where(~(F.col("_starts") & F.col("_ends")))
-        .groupBy("file_name", F.col("_rec").alias("rec_line"))
+    records = (
+        marked.groupBy("file_name", F.col("_rec").alias("rec_line"), F.col("_cand_file").alias("_hdr"))
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts"))
-        .select("file_name", "rec_line", F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("record"))
+        .select("file_name", "rec_line", "_hdr",
+                F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("record"))
     )
-    records = single.unionByName(multi)
     cr = F.col("record").endswith("\r")
-    records = records.select(
+    return records.select(
         "file_name",
         F.col("rec_line").alias("line_no"),
         F.when(cr, F.col("record").substr(F.lit(1), F.length("record") - 1)).otherwise(F.col("record")).alias("record"),
+        (F.col("rec_line") == F.col("_hdr")).alias("is_header"),
     ).where(F.col("record") != F.lit(""))
-    header_line = records.groupBy("file_name").agg(F.min("line_no").alias("_hdr"))
-    return records.join(header_line, "file_name").select(
-        "file_name", "line_no", "record", (F.col("line_no") == F.col("_hdr")).alias("is_header")
-    )
 
 
 def _unquote(f: Column) -> Column:
