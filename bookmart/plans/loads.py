@@ -42,7 +42,7 @@ INCREMENT_STEPS = [
 ]
 
 
-def _bronze_shape(df: DataFrame, columns: list[str]) -> DataFrame:
+def bronze_shape(df: DataFrame, columns: list[str]) -> DataFrame:
     """Project accepted records to the stored bronze columns; extra ones start NULL."""
     types = {"ai_sentiment": "double", "ai_summary": "string"}
     return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(types.get(c, "string")).alias(c)
@@ -70,7 +70,7 @@ def bronze_append(wh: Warehouse, lines: DataFrame, segment: str) -> DataFrame:
     accepted = staged_csv.typed(parsed.where(F.col("reason") == ""))
     rejects = parsed.where(F.col("reason") != "").select("file_name", "line_no", "record", "reason")
     columns = wh.read(RAW_TABLE).columns if wh.exists(RAW_TABLE) else BRONZE_COLUMNS
-    wh.append(RAW_TABLE, _bronze_shape(accepted, columns), segment)
+    wh.append(RAW_TABLE, bronze_shape(accepted, columns), segment)
     wh.append("csv_rejects", rejects, segment, layer="audit")
     results = staged_csv.file_results(parsed, lines.select("file_name").distinct())
     wh.append("load_file_results", results, segment, layer="audit")

@@ -51,7 +51,9 @@ def read_landing_lines(spark: SparkSession, path: str, stage: str | None = None)
     each split's start offset and the line's position in the split: a count
     per split, then a running total over the splits of each file (one row
     per split), so no file is read in a single task. Lines end at line
-    feeds only; a carriage return stays in the line.
+    feeds only; a carriage return stays in the line. The text source drops a
+    byte-order mark at the start of a file, so header checks of lines read
+    this way report no mark.
     """
     raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_name").alias("file_name"),

@@ -63,3 +63,20 @@ def test_empty_input(spark):
     lines = spark.createDataFrame([], "file_name string, line_no long, line string, stage string, modified_at timestamp")
     assert staged_csv.csv_ingest(lines).count() == 0
     assert staged_csv.load_file_results(lines).count() == 0
+
+
+def test_reading_a_landing_folder(spark, tmp_path):
+    # Two invented drop files written as real CSV files for this test.
+    (tmp_path / "a.csv").write_bytes(ODD.encode("utf-8"))
+    (tmp_path / "b.csv").write_bytes(PLAIN.encode("utf-8"))
+    lines = landing.read_landing_lines(spark, str(tmp_path), stage="landing")
+    got = {(r.file_name, r.line_no): r.line for r in lines.collect()}
+    want = {}
+    for name, text in (("a.csv", ODD), ("b.csv", PLAIN)):
+        for n, line in enumerate(text[:-1].split("\n"), start=1):
+            want[(name, n)] = line
+    # The text source drops a byte-order mark at the start of a file.
+    want[("a.csv", 1)] = want[("a.csv", 1)].lstrip("\ufeff")
+    assert got == want
+    accepted = staged_csv.csv_ingest(lines).count()
+    assert accepted == 4
