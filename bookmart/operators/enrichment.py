@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from bookmart.functions import preview
 from bookmart.functions.numeric import round_half_away
 from bookmart.operators.text import (
+    add_sentiment,
+    lexicon_fits,
     prepare_lexicon,
     prepare_stop_terms,
-    add_sentiment,
+    sentiment_by_join,
     summary_udf,
 )
 from bookmart.schemas import BRONZE_COLUMNS, ENRICHMENT_COLUMNS
@@ -20,13 +22,23 @@ class Enricher:
     """Sentiment and summary expressions built once from the reference tables."""
 
     def __init__(self, lexicon: DataFrame, stop_terms: DataFrame, n_sentences: int = 2):
-        self.words, self.negators = prepare_lexicon(lexicon)
+        self.lexicon = lexicon
+        self.inline = lexicon_fits(lexicon)
+        self.words, self.negators = prepare_lexicon(lexicon) if self.inline else ({}, [])
         self.summarize = summary_udf(prepare_stop_terms(stop_terms), n_sentences)
 
     def enrich(self, df: DataFrame) -> DataFrame:
-        """Add or overwrite ai_sentiment and ai_summary; NULL where the description is NULL."""
+        """Add or overwrite ai_sentiment and ai_summary; NULL where the description is NULL.
+
+        With an inlined lexicon the score is computed in place; otherwise the
+        distinct descriptions are scored by joins and joined back.
+        """
         base = df.select(*[c for c in df.columns if c not in ENRICHMENT_COLUMNS])
-        scored = add_sentiment(base, "description", "ai_sentiment", self.words, self.negators)
+        if self.inline:
+            scored = add_sentiment(base, "description", "ai_sentiment", self.words, self.negators)
+        else:
+            scores = sentiment_by_join(base, "description", "ai_sentiment", self.lexicon)
+            scored = base.join(scores, "description", "left").select(*base.columns, "ai_sentiment")
         return scored.withColumn("ai_summary", self.summarize(F.col("description")))
 
     def fill_missing(self, df: DataFrame) -> DataFrame:

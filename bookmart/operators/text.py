@@ -34,12 +34,22 @@ def _collect_small(df: DataFrame, limit: int = REFERENCE_TABLE_LIMIT) -> list:
     return rows
 
 
-def prepare_lexicon(lexicon: DataFrame) -> tuple[dict[str, float], list[str]]:
-    """Word weights (mean over repeated terms) and negators, terms trimmed and lower-cased."""
+def lexicon_frames(lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(words: term, weight) with repeated terms averaged, and (negators: term); trimmed, lower-cased."""
     clean = lexicon.select(F.lower(F.trim("term")).alias("term"), F.col("weight").cast("double").alias("weight"),
-                           F.lower(F.trim("kind")).alias("kind"))
+                           F.lower(F.trim("kind")).alias("kind")).where(F.col("term") != "")
     words = clean.where(F.col("kind") == "word").groupBy("term").agg(F.avg("weight").alias("weight"))
     negators = clean.where(F.col("kind") == "negator").select("term").distinct()
+    return words, negators
+
+
+def lexicon_fits(lexicon: DataFrame, limit: int = REFERENCE_TABLE_LIMIT) -> bool:
+    return lexicon.limit(limit + 1).count() <= limit
+
+
+def prepare_lexicon(lexicon: DataFrame) -> tuple[dict[str, float], list[str]]:
+    """Word weights (mean over repeated terms) and negators, terms trimmed and lower-cased."""
+    words, negators = lexicon_frames(lexicon)
     w = {r.term: float(r.weight) for r in _collect_small(words) if r.term}
     n = sorted(r.term for r in _collect_small(negators) if r.term)
     return w, n
@@ -75,6 +85,27 @@ def add_sentiment(df: DataFrame, text: str, out: str, words: dict[str, float], n
     )
 
 
+def sentiment_by_join(texts: DataFrame, text: str, out: str, lexicon: DataFrame,
+                      alpha: float = NORMALISATION_ALPHA) -> DataFrame:
+    """The same score for lexicons too large to inline: token joins per distinct text.
+
+    Tokens are exploded with their positions and joined to the word and
+    negator tables (shuffle joins, no broadcast); a word is flipped when a
+    negator sits at the position before it. Returns (text, out) for every
+    distinct non-NULL text of ``texts``.
+    """
+    words, negators = lexicon_frames(lexicon)
+    distinct = texts.where(F.col(text).isNotNull()).select(text).distinct()
+    toks = distinct.select(text, F.posexplode(tokens(F.col(text))).alias("_pos", "term"))
+    hits = toks.join(words, "term")
+    negs = toks.join(negators, "term").select(text, (F.col("_pos") + 1).alias("_pos"), F.lit(True).alias("_neg"))
+    signed = hits.join(negs, [text, "_pos"], "left").select(
+        text, F.when(F.col("_neg"), -F.col("weight")).otherwise(F.col("weight")).alias("_w"))
+    sums = signed.groupBy(text).agg(F.sum("_w").alias("_sum"))
+    s = F.coalesce(F.col("_sum"), F.lit(0.0))
+    return distinct.join(sums, text, "left").select(text, (s / F.sqrt(s * s + F.lit(alpha))).alias(out))
+
+
 _SENTENCE = regex.compile(SENTENCE_PATTERN)
 _TOKEN = regex.compile(TOKEN_PATTERN)
 
@@ -124,7 +155,12 @@ def summary_udf(stop: frozenset, n: int = 2):
 
 
 def text_sentiment(bronze: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """One row per distinct non-NULL description with its sentiment score."""
+    """One row per distinct non-NULL description with its sentiment score.
+
+    A lexicon that passes the size check is inlined; a larger one is joined.
+    """
+    if not lexicon_fits(lexicon):
+        return sentiment_by_join(bronze, "description", "ai_sentiment", lexicon)
     words, negators = prepare_lexicon(lexicon)
     desc = bronze.where(F.col("description").isNotNull()).select("description").distinct()
     return add_sentiment(desc, "description", "ai_sentiment", words, negators)

@@ -38,6 +38,16 @@ def test_sentiment_matches_python(spark, small_dir):
         assert -1 < score < 1
 
 
+def test_joined_lexicon_gives_the_same_scores(spark, small_dir):
+    books = spark.read.parquet(f"{small_dir}/book_records.parquet")
+    lex = spark.read.parquet(f"{small_dir}/sentiment_lexicon.parquet")
+    inline = {r.description: r.ai_sentiment for r in text.text_sentiment(books, lex).collect()}
+    joined = {r.description: r.ai_sentiment
+              for r in text.sentiment_by_join(books, "description", "ai_sentiment", lex).collect()}
+    assert inline.keys() == joined.keys()
+    assert all(abs(inline[d] - joined[d]) < 1e-12 for d in inline)
+
+
 def test_sentiment_negation(spark):
     df = spark.createDataFrame([("Not good. good",), ("",), (None,)], "d string")
     out = text.add_sentiment(df, "d", "s", {"good": 2.0}, ["not"]).collect()
