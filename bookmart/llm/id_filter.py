@@ -1,4 +1,4 @@
-"""A fixed-size filter of row ids, to read back few of many documents without shuffling their texts."""
+"""A fixed-size filter of keys, to pick few of many documents or windows without shuffling their texts."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLOTS = 1 << 23  # one bit each: a megabyte, whatever the number of ids
+SLOT_BITS = 23
+SLOTS = 1 << SLOT_BITS  # one bit each: a megabyte, whatever the number of ids
 _CHUNK = 32768  # bits of one bitmap of Spark's bitmap functions
 
 
@@ -14,12 +15,13 @@ def slot(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(SLOTS))
 
 
-class IdFilter:
-    """Tells which slots hold an id. Other ids may share a slot, so an exact join has to follow."""
+class SlotFilter:
+    """Tells which slots are taken. Different keys may share a slot, so an exact join has to follow."""
 
-    def __init__(self, ids: DataFrame, column: str):
+    def __init__(self, slots: DataFrame):
+        """``slots`` has one column of numbers from 0 to SLOTS - 1."""
         self.bits = np.zeros(SLOTS // 8, np.uint8)
-        maps = ids.select(slot(column).alias("s")).groupBy(F.floor(F.col("s") / _CHUNK).alias("chunk")).agg(
+        maps = slots.toDF("s").groupBy(F.floor(F.col("s") / _CHUNK).alias("chunk")).agg(
             F.bitmap_construct_agg(F.pmod("s", F.lit(_CHUNK))).alias("bits"))
         for row in maps.collect():
             self.bits[row.chunk * _CHUNK // 8:][: _CHUNK // 8] = np.frombuffer(row.bits, np.uint8)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookmart.llm.components import components
-from bookmart.llm.id_filter import IdFilter, slot
+from bookmart.llm.id_filter import SlotFilter, slot
 from bookmart.llm.textblocks import Block, blocks, mix, window_hash
 from bookmart.session import checkpoint_root
 
@@ -96,7 +96,7 @@ def _sizes_allow(a: str, b: str) -> Column:
     return F.least(a, b) >= SIMILARITY * F.greatest(a, b)
 
 
-def _read_sets(wanted: IdFilter) -> Callable:
+def _read_sets(wanted: SlotFilter) -> Callable:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(wanted(batch.column(1).to_numpy())))
@@ -123,7 +123,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets_of(nodes: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """(node, set) with the full shingle set of each node, read from its text."""
     rows = docs.where("doc_id is not null").select(docs["doc_id"].alias("node"), slot("doc_id").alias("_slot"), docs[text].alias("_text"))
-    found = rows.mapInArrow(_read_sets(IdFilter(nodes, "node")), "node long, set binary")
+    found = rows.mapInArrow(_read_sets(SlotFilter(nodes.select(slot("node")))), "node long, set binary")
     return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
 
