@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookmart.llm.id_filter import SLOT_BITS, SlotFilter
+from bookmart.llm.id_filter import SLOTS, SlotFilter
 from bookmart.llm.run_index import RunIndex
 from bookmart.llm.textblocks import Block, blocks
 from bookmart.session import checkpoint_root, new_workspace
@@ -67,7 +67,7 @@ def _repeated_stretches(shared) -> Callable:
         for batch in batches:
             for block in blocks(batch.column(1)):
                 rows, start, count, anchor, content = stretches(block)
-                keep = np.flatnonzero(shared.value((anchor >> np.uint64(64 - SLOT_BITS)).astype(np.int64)))
+                keep = np.flatnonzero(shared.value((anchor & np.uint64(SLOTS - 1)).astype(np.int64)))
                 rows, start, count = rows[keep], start[keep], count[keep]
                 texts = [block.text(a, a + c + LENGTH - 1) for a, c in zip(start, count, strict=True)]
                 yield pa.RecordBatch.from_arrays(
@@ -119,7 +119,8 @@ def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     rows = docs.where("doc_id is not null").select("doc_id", docs[text].alias("text"))
     repeated = rows.select("text").mapInArrow(_anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where(
         "n > 1").select("anchor").checkpoint()
-    known = spark.sparkContext.broadcast(SlotFilter(repeated.select(F.shiftrightunsigned("anchor", 64 - SLOT_BITS))))  # a fixed size
+    # Anchors are the smallest hashes around, so only their low bits are spread evenly.
+    known = spark.sparkContext.broadcast(SlotFilter(repeated.select(F.pmod("anchor", F.lit(SLOTS)))))  # a fixed size
     folder = new_workspace(spark, "stretches")
     rows.mapInArrow(_repeated_stretches(known), "anchor long, content long, doc_id long, start long, n long, stretch binary").join(
         repeated, "anchor", "left_semi").write.parquet(folder)
