@@ -1,6 +1,6 @@
 """Removal of passages that repeat earlier text, byte for byte, across a corpus.
 
-Every 100-byte string is assigned to an anchor: the 16-byte piece in it with the
+Every 100-byte string is assigned to an anchor: the 32-byte piece in it with the
 smallest hash. Equal strings have equal anchors wherever they stand, so strings
 of different anchors never need to meet. Neighbouring strings of one anchor form
 a stretch of text. Anchors that occur once are dropped after a shuffle of their
@@ -23,7 +23,7 @@ from bookmart.llm.run_index import RunIndex
 from bookmart.llm.textblocks import Block, blocks
 from bookmart.session import checkpoint_root, new_workspace
 
-LENGTH, ANCHOR = 100, 16
+LENGTH, ANCHOR = 100, 32
 GROUP_BYTES = 4 << 20
 
 
