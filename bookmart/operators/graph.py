@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
 
 def star_edges(bridge: DataFrame, dim_author: DataFrame) -> DataFrame:
     """Undirected edges (src, dst) between names, one star per book, self-loops included."""
@@ -24,12 +22,12 @@ def star_edges(bridge: DataFrame, dim_author: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """(node, label): label is the smallest node of the node's component."""
     edges = edges.checkpoint(eager=True)
     labels = edges.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.min("src")).alias("label"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         spread = edges.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node")).agg(
             F.min("label").alias("label")
         )
@@ -42,7 +40,6 @@ def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
         labels = jumped
         if changed.limit(1).count() == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def coauthor_components(bridge: DataFrame, dim_author: DataFrame) -> DataFrame:

@@ -101,14 +101,31 @@ def build_base(wh: Warehouse, book_records: DataFrame, labels: DataFrame,
     gold_refresh(wh)
 
 
-def incremental_load(wh: Warehouse, lines: DataFrame, labels: DataFrame, load_id: str = "increment",
+def next_load(wh: Warehouse) -> str:
+    """The id of the first load without its final counts: increment, increment-2, ..."""
+    number, load_id = 1, "increment"
+    while wh.step_done(f"incremental-{load_id}", "final_counts"):
+        number += 1
+        load_id = f"increment-{number}"
+    return load_id
+
+
+def incremental_load(wh: Warehouse, lines: DataFrame, labels: DataFrame, load_id: str | None = None,
                      min_book_id: int | None = NEW_ID_THRESHOLD, short_labels: bool = True,
                      hot_key_rows: int | None = 1_000_000, stop_after: str | None = None) -> DataFrame:
     """Append staged files, insert new silver members of the slice, rebuild gold; counts of all tables.
 
     Steps run in ``INCREMENT_STEPS`` order; logged steps are skipped. With
     ``stop_after`` the run ends after that step, as an interrupted run would.
+    Without a ``load_id`` an unfinished load is resumed, or else the files not
+    loaded before make up the next one; if there are none, nothing changes.
     """
+    if load_id is None:
+        load_id = next_load(wh)
+        if not wh.step_done(f"incremental-{load_id}", "initial_counts") and wh.exists("loaded_files", "audit"):
+            loaded = wh.read("loaded_files", "audit")
+            if lines.select("file_name").join(loaded, "file_name", "left_anti").isEmpty():
+                return row_counts({t: wh.read(t) for t in ALL_TABLES})
     job = f"incremental-{load_id}"
 
     def seg(step: str) -> str:

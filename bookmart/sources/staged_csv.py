@@ -37,8 +37,8 @@ NULL_TOKENS = ["", "NULL", "null"]
 # One field per match, each preceded by the comma that opens it (a comma is
 # prepended to the record). Quoted segments may hold commas and line feeds.
 FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+")*+)'
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 _INT_COLUMNS = ("row_index", "book_id")
 _NUM_COLUMNS = ("original_publication_year", "average_rating")
@@ -121,9 +121,8 @@ def staged_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
 
 
 def _unquote(f: Column) -> Column:
-    enclosed = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-    return F.when(enclosed, inner).otherwise(f)
+    """A field that starts with a quote loses its quotes; of a doubled quote inside, one stays."""
+    return F.when(f.startswith('"'), F.regexp_replace(f.substr(F.lit(2), F.length(f)), '"("?)', "$1")).otherwise(f)
 
 
 def split_fields(record: Column) -> Column:
@@ -200,14 +199,6 @@ def csv_rejects(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     return c.where(F.col("reason") != "").select("file_name", "line_no", "record", "reason")
 
 
-def split_load(lines: DataFrame, block_lines: int = BLOCK_LINES) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) from one parse; materialise the classification once before using both."""
-    c = classified(parsed_records(lines, block_lines))
-    return typed(c.where(F.col("reason") == "")), c.where(F.col("reason") != "").select(
-        "file_name", "line_no", "record", "reason"
-    )
-
-
 def load_file_results(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Per file: records parsed, loaded and rejected, first rejected line and load status."""
     return file_results(classified(parsed_records(lines, block_lines)), lines.select("file_name").distinct())

@@ -119,7 +119,8 @@ class Warehouse:
         vdir = self.current_version_dir(table, layer)
         if vdir is None:
             return []
-        return [n for n in self.fs.list_names(vdir) if not n.startswith("_") and not n.endswith(".tmp")]
+        names = [n for n in self.fs.list_names(vdir) if not n.startswith("_") and not n.endswith(".tmp")]
+        return [n for n in names if self.fs.exists(f"{vdir}/{n}/_SUCCESS")]  # Spark writes this last
 
     # -- data -------------------------------------------------------------
     def read(self, table: str, layer: str | None = None, exclude_segment: str | None = None) -> DataFrame:
