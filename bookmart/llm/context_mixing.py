@@ -31,7 +31,7 @@ from bookmart.session import checkpoint_root
 ORDERS = (2, 3, 4, 5, 8)  # bytes of context
 BITS = 20  # of each predictor's table
 PLACES, LEVELS = 8, 33  # gates along a word; steps of the refinement table
-COMMON_WORDS = 65_536
+COMMON_WORDS = 1_000_000  # words with at least this part of all tokens; there can be no more of them
 DISCOUNT, MEMORY = 0.6, 3000.0
 WORD_BLOCK = 20_000
 
@@ -258,7 +258,7 @@ def text_likelihood(docs: DataFrame, training: Column, text: str = "text") -> Da
     tokens, types = total.n + texts, total.types + (texts > 0)
     model = spark.sparkContext.broadcast(train_speller(words.where("n > 0").select("word")))
     spelled = words.select("key", "word", "n").mapInArrow(_spell(model), "key long, n long, spelling double").checkpoint()
-    top = spelled.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toPandas()
+    top = spelled.where(F.col("n") * COMMON_WORDS >= max(tokens, 1)).toPandas()
     keys = top["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     common = spark.sparkContext.broadcast((keys[order], top["n"].to_numpy()[order], top["spelling"].to_numpy()[order], tokens, types, texts))
