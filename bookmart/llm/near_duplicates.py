@@ -32,7 +32,7 @@ from bookmart.session import checkpoint_root
 
 SHINGLE, SIMILARITY = 5, 0.75
 CHUNKS, VALUES = 10, 4
-STAR_TURNS = 3  # more only save comparisons later
+STAR_TURNS = 1  # each further turn shuffles all sets again to save few comparisons
 PAIRED, BLOCK_NODES = 32, 2048
 COMMON_SLOTS, SLOT_SHIFT = 100_000, np.uint64(40)
 _FACTORS = np.random.default_rng(99).integers(1, 1 << 63, CHUNKS * VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
