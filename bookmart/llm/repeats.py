@@ -122,8 +122,8 @@ def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     # Anchors are the smallest hashes around, so only their low bits are spread evenly.
     known = spark.sparkContext.broadcast(SlotFilter(repeated.select(F.pmod("anchor", F.lit(SLOTS)))))  # a fixed size
     folder = new_workspace(spark, "stretches")
-    rows.mapInArrow(_repeated_stretches(known), "anchor long, content long, doc_id long, start long, n long, stretch binary").join(
-        repeated, "anchor", "left_semi").write.parquet(folder)
+    # Anchors that only share a slot with a repeated one make no difference, so the texts need no join here.
+    rows.mapInArrow(_repeated_stretches(known), "anchor long, content long, doc_id long, start long, n long, stretch binary").write.parquet(folder)
     found = spark.read.parquet(folder)
     place, same = F.struct("doc_id", "start"), ["anchor", "content"]
     first = found.groupBy(*same).agg(F.min(place).alias("first"), F.count("*").alias("times"))
