@@ -4,9 +4,10 @@ Every 100-byte string is assigned to an anchor: the 32-byte piece in it with the
 smallest hash. Equal strings have equal anchors wherever they stand, so strings
 of different anchors never need to meet. Neighbouring strings of one anchor form
 a stretch of text. Anchors that occur once are dropped after a shuffle of their
-hashes alone; equal stretches are reduced to their first place. What is left is
-repetitive by construction, and is searched with a run-length compressed index
-per group of anchors for strings that also start earlier.
+hashes alone; equal stretches are reduced to their first place, again by hashes.
+Where an anchor still has several different stretches, their texts are searched
+with a run-length compressed index per group of anchors for strings that also
+start earlier.
 """
 
 from __future__ import annotations
@@ -62,22 +63,49 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(counts)], names=["anchor", "n"])
 
 
+def _known_stretches(block: Block, known: SlotFilter) -> tuple[np.ndarray, ...]:
+    """The stretches of a block whose anchor may be repeated; starts are counted from their text's first byte."""
+    rows, start, count, anchor, content = stretches(block)
+    # Anchors are the smallest hashes around, so only their low bits are spread evenly.
+    keep = np.flatnonzero(known((anchor & np.uint64(SLOTS - 1)).astype(np.int64)))
+    return rows[keep], (start - block.offsets[rows])[keep], count[keep], anchor[keep], content[keep]
+
+
 def _repeated_stretches(shared) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
-                rows, start, count, anchor, content = stretches(block)
-                keep = np.flatnonzero(shared.value((anchor & np.uint64(SLOTS - 1)).astype(np.int64)))
-                rows, start, count = rows[keep], start[keep], count[keep]
-                texts = [block.text(a, a + c + LENGTH - 1) for a, c in zip(start, count, strict=True)]
+                rows, start, count, anchor, content = _known_stretches(block, shared.value)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor[keep].view(np.int64)), pa.array(content[keep].view(np.int64)),
-                     batch.column(0).slice(block.first, block.n).take(pa.array(rows)), pa.array(start - block.offsets[rows]),
-                     pa.array(count), pa.array(texts, pa.binary())],
-                    names=["anchor", "content", "doc_id", "start", "n", "stretch"])
+                    [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)),
+                     batch.column(0).slice(block.first, block.n).take(pa.array(rows)), pa.array(start), pa.array(count)],
+                    names=["anchor", "content", "doc_id", "start", "n"])
     return run
 
 
+def _lists(column: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """(row, *fields) of every struct in a column of lists; a null is an empty list."""
+    size = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(column)), size), *(f.to_numpy(zero_copy_only=False) for f in column.flatten().flatten())
+
+
+def _varied_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each stretch that has a group to be searched in."""
+    for batch in batches:
+        rows, start, count, group = _lists(batch.column(2))
+        chosen = np.flatnonzero(group >= 0)
+        rows, start, count, group = rows[chosen], start[chosen], count[chosen], group[chosen]
+        for block in blocks(batch.column(1)):
+            here = slice(*np.searchsorted(rows, [block.first, block.first + block.n]))
+            row = rows[here] - block.first
+            first = block.offsets[row] + start[here]
+            last = np.minimum(first + count[here] + LENGTH - 1, block.offsets[row + 1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(group[here]), batch.column(0).take(pa.array(rows[here])), pa.array(start[here]),
+                 pa.array([block.text(a, b) for a, b in zip(first, last, strict=True)], pa.binary())],
+                names=["group", "doc_id", "start", "stretch"])
+
+
 def earlier_strings(texts: list[bytes], documents: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     """Per stretch, the places of its strings that also start at an earlier (document, place) of the group."""
     size = np.array([len(t) + 1 for t in texts])
@@ -112,60 +140,65 @@ def _search_group(table: pa.Table) -> pa.Table:
     return pa.table({c: pa.array([f[i] for f in found], pa.int64()) for i, c in enumerate(("doc_id", "from", "to"))})
 
 
-def repeated_spans(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(doc_id, from, to): bytes covered by strings that also start earlier. Spans may overlap."""
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    rows = docs.where("doc_id is not null").select("doc_id", docs[text].alias("text"))
-    repeated = rows.select("text").mapInArrow(_anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where(
-        "n > 1").select("anchor").checkpoint()
-    # Anchors are the smallest hashes around, so only their low bits are spread evenly.
-    known = spark.sparkContext.broadcast(SlotFilter(repeated.select(F.pmod("anchor", F.lit(SLOTS)))))  # a fixed size
-    folder = new_workspace(spark, "stretches")
-    # Anchors that only share a slot with a repeated one make no difference, so the texts need no join here.
-    rows.mapInArrow(_repeated_stretches(known), "anchor long, content long, doc_id long, start long, n long, stretch binary").write.parquet(folder)
-    found = spark.read.parquet(folder)
-    place, same = F.struct("doc_id", "start"), ["anchor", "content"]
-    first = found.groupBy(*same).agg(F.min(place).alias("first"), F.count("*").alias("times"))
-    again = found.drop("stretch").join(first.where("times > 1"), same).where(place != F.col("first")).select(
-        "doc_id", F.col("start").alias("from"), (F.col("start") + F.col("n") + LENGTH - 1).alias("to"))
-    varied = first.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1")
-    heads = found.join(first.select(*same, "first"), same).where(place == F.col("first")).join(varied, "anchor", "left_semi")
-    size = found.agg(F.coalesce(F.sum(F.length("stretch")), F.lit(0))).first()[0]
-    groups = F.pmod(F.xxhash64("anchor"), F.lit(1 + size // GROUP_BYTES))
-    searched = heads.select(groups.alias("group"), "doc_id", "start", "stretch").groupBy("group").applyInArrow(
-        _search_group, "doc_id long, from long, to long")
-    return again.unionByName(searched)
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out = []
-        for value, spans in zip(batch.column(1), batch.column(2), strict=True):
-            data = value.as_buffer().to_pybytes() if value.is_valid else b""
-            kept, at, removed, runs = [], 0, 0, 0
-            for span in sorted(np.frombuffer(spans.as_buffer(), ">i8").reshape(-1, 2).tolist()) if spans.is_valid else ():
-                runs += span[0] > at or not runs
-                if span[0] > at:
-                    kept.append(data[at:span[0]])
-                removed += max(0, span[1] - max(at, span[0]))
-                at = max(at, span[1])
-            out.append((len(data), removed, runs, b"".join([*kept, data[at:]])))
-        columns = list(zip(*out, strict=True)) or [()] * 4
-        yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 3 + [pa.binary()], strict=True)]],
-                                         names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+def _cut(shared) -> Callable:
+    """Removes every repeated stretch that is not the first of its kind, and the spans found by search."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            named = batch.column(0).is_valid().to_numpy(zero_copy_only=False)
+            head_rows, head_starts, *_ = _lists(batch.column(2))
+            heads = (head_rows << 40) + head_starts
+            span_rows, span_from, span_to = _lists(batch.column(3))
+            for block in blocks(batch.column(1)):
+                rows, start, count, *_ = _known_stretches(block, shared.value)
+                again = np.flatnonzero(named[block.first + rows] & ~np.isin((rows + block.first << 40) + start, heads))
+                here = slice(*np.searchsorted(span_rows, [block.first, block.first + block.n]))
+                rows = np.concatenate([rows[again], span_rows[here] - block.first])
+                low, high = block.offsets[rows], block.offsets[rows + 1]
+                change = np.zeros(len(block.data) + 1, np.int64)
+                np.add.at(change, np.minimum(low + np.concatenate([start[again], span_from[here]]), high), 1)
+                np.add.at(change, np.minimum(low + np.concatenate([start[again] + count[again] + LENGTH - 1, span_to[here]]), high), -1)
+                gone = np.cumsum(change[:-1]) > 0
+                begins = gone.copy()
+                begins[1:] &= ~gone[:-1]
+                edges = block.offsets[:-1][block.offsets[:-1] < block.offsets[1:]]  # texts touch in the buffer
+                begins[edges] = gone[edges]
+                removed, runs = (np.concatenate([[0], np.cumsum(x)])[block.offsets] for x in (gone, begins))
+                kept = pa.Array.from_buffers(pa.binary(), block.n, [
+                    None, pa.py_buffer((block.offsets - removed).astype(np.int32)), pa.py_buffer(block.data[~gone].tobytes())])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(block.first, block.n), *[pa.array(np.diff(x)) for x in (block.offsets, removed, runs)], kept],
+                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+    return run
 
 
 def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and ``kept`` (binary).
 
     A byte goes if a 100-byte string over it also starts earlier: in a document of smaller id, or further up.
-    Null, empty and shorter texts stay as they are. Rows without an id stay whole; rows that share an id are cut
-    alike. An empty table gives an empty result; columns other than the id and the text are not read.
+    Null, empty and shorter texts stay as they are. Rows without an id stay whole. Equal rows are cut alike; where
+    rows of one id differ in text, what is found in one may be cut from the others too. An empty table gives an
+    empty result; columns other than the id and the text are not read.
     """
-    pairs = repeated_spans(docs, text).distinct()
-    number = F.unhex(F.concat(*[F.lpad(F.hex(c), 16, "0") for c in ("from", "to")]))
-    spans = pairs.select("doc_id", number.alias("span")).groupBy("doc_id").agg(F.array_join(F.collect_list(F.hex("span")), "").alias("spans"))
-    return docs.select("doc_id", docs[text].alias("text")).join(spans, "doc_id", "left").select(
-        "doc_id", "text", F.unhex("spans").alias("spans")).mapInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    spark = docs.sparkSession
+    checkpoint_root(spark)
+    docs = docs.select("doc_id", docs[text].alias("text"))
+    rows = docs.where("doc_id is not null")
+    repeated = rows.select("text").mapInArrow(_anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
+    known = spark.sparkContext.broadcast(SlotFilter(repeated.select(F.pmod("anchor", F.lit(SLOTS)))))  # a fixed size
+    # Texts stay where they are: stretches are told apart by hashes, and only the first place of each is kept.
+    folder = new_workspace(spark, "stretches")
+    rows.mapInArrow(_repeated_stretches(known), "anchor long, content long, doc_id long, start long, n long").groupBy(
+        "anchor", "content").agg(F.min(F.struct("doc_id", "start", "n")).alias("first")).select("anchor", "first.*").write.parquet(folder)
+    first = spark.read.parquet(folder)
+    size = first.agg(F.coalesce(F.sum(F.col("n") + LENGTH), F.lit(0))).first()[0]
+    # Only anchors with several different stretches can hide equal strings in them.
+    varied = first.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1").select(
+        "anchor", F.pmod(F.xxhash64("anchor"), F.lit(1 + size // GROUP_BYTES)).alias("group"))
+    heads = first.join(varied, "anchor", "left").groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "n", F.coalesce("group", F.lit(-1)).alias("group"))).alias("heads"))
+    # Both uses of this join share one shuffle of the texts.
+    known_heads = docs.join(heads, "doc_id", "left").select("doc_id", "text", "heads")
+    spans = known_heads.mapInArrow(_varied_texts, "group long, doc_id long, start long, stretch binary").groupBy("group").applyInArrow(
+        _search_group, "doc_id long, from long, to long").groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
+    return known_heads.join(spans, "doc_id", "left").select("doc_id", "text", "heads", "spans").mapInArrow(
+        _cut(known), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
