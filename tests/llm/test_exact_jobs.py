@@ -68,6 +68,15 @@ def test_repeated_passages_equal_a_scan_of_all_strings(docs, texts):
     assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()} == expected
 
 
+def test_repeated_passages_of_odd_rows(spark, texts):
+    passage = texts[8][:150]
+    rows = [(1, passage), (1, passage), (None, passage), (2, "new " + passage), (3, None)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    # Equal rows are one document, and a row without an id stays whole.
+    assert sorted((r.doc_id or 0, r.n_removed, bytes(r.kept)) for r in found) == [
+        (0, 0, passage.encode()), (1, 0, passage.encode()), (1, 0, passage.encode()), (2, 150, b"new "), (3, 0, b"")]
+
+
 def test_run_index_matches_neighbouring_suffixes():
     rng = np.random.default_rng(3)
     data = b"\x00".join([bytes(rng.integers(97, 99, 60, np.uint8))] * 3 + [b"abab" * 20]) + b"\x00"
