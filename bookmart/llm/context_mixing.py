@@ -1,19 +1,20 @@
 """Text likelihood by logistic mixing of hashed-context bit predictors.
 
-A word is predicted bit by bit. Each predictor looks the bit up under a hash of
-the last few bytes of the word; their opinions, as log-odds, are added with
-weights chosen by a gate (bit place and place in the word) and a refinement
-table corrects the sum by what was observed at that value. The bits' product is
-the probability of a word's spelling, which new words are judged by.
-
-Words seen in training also have their counts: a word's probability is its
-discounted share of all training tokens, and the discount is spread over
-spellings. Within a text the words already used become likelier, so the model
-adapts to each document; that part depends only on how often a word occurs.
-
-All statistics are counted over every training document. Texts are scored from
-their distinct words, which are joined with the table of words; only the most
-common words, a fixed number, are sent to the tasks.
+A text is predicted byte by byte and each byte bit by bit. Each predictor looks
+the bit up under a hash of the last few bytes of the text, whatever words they
+belong to; their opinions, as log-odds, are added with weights chosen by a gate
+(bit place and place in the word). After every few bytes the weights move
+towards what would have predicted them better, so the model adapts to each text
+as it goes. A refinement table corrects the sum by what was observed at that
+value. The product over all bits is the probability of the text and its end.
+
+All statistics are counted over every byte of every training text. The weights a
+text starts with are the mean of those that the training texts end with, where
+each bit is predicted without its own count.
+
+A plain word-count score is given next to it. It needs the count of each text's
+distinct words, which are joined with the table of words; only the most common
+words, a fixed number, are sent to the tasks.
 """
 
 from __future__ import annotations
@@ -25,175 +26,186 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookmart.llm.textblocks import LOWER, SpanHash, blocks, mix
+from bookmart.llm.textblocks import IS_SPACE, Block, blocks
 from bookmart.session import checkpoint_root
 
-ORDERS = (2, 3, 4, 5, 8)  # bytes of context
-BITS = 20  # of each predictor's table
+ORDERS = (1, 2, 3, 4, 6)  # bytes of context
+BITS = 21  # of each predictor's table
 PLACES, LEVELS = 8, 33  # gates along a word; steps of the refinement table
+STEP, RATE = 32, 0.004  # bytes between two changes of a text's weights; how far they move
+FIRST_WEIGHT = 0.3
+END = 0xFF  # closes each text; no UTF-8 text holds this byte
+WINDOW = 1 << 15  # bytes looked up at once
+PIECES = 64  # a table is summed in so many parts
 COMMON_WORDS = 1_000_000  # words with at least this part of all tokens; there can be no more of them
-DISCOUNT, MEMORY = 0.6, 3000.0
-WORD_BLOCK = 20_000
-
-
-def _bits(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each of the eight bits of every byte: (slots by predictor, gate, bit, index of the word)."""
-    data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
-    size = np.array([len(w) + 1 for w in words])
-    start = np.repeat(np.cumsum(size) - size, size)
-    at, word = np.arange(len(data)), np.repeat(np.arange(len(words)), size)
-    hasher = SpanHash(data)
-    contexts = [mix(hasher(np.maximum(start, at - k), at) + np.uint64(k)) for k in ORDERS]
-    place = np.minimum(at - start, PLACES - 1)
-    node = np.ones(len(data), np.uint64)
-    for b in range(7, -1, -1):
-        slots = np.stack([(((c + node) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS)).astype(np.int64) + (k << BITS)
-                          for k, c in enumerate(contexts)])
-        bit = (data >> b) & 1
-        yield slots, place * 8 + b, bit, word
-        node = node * np.uint64(2) + bit
-
-
-class Speller:
-    """The trained bit predictors, their mixing weights and the refinement table."""
-
-    def __init__(self, counts: np.ndarray):
-        self.counts = counts.astype(np.float32)  # [seen bit, slot]
-        self.weights = np.full((PLACES * 8, len(ORDERS)), 0.4)
-        self.hits, self.seen = np.zeros(LEVELS * 8), np.zeros(LEVELS * 8)
-
-    def _opinions(self, slots: np.ndarray, leave: np.ndarray | None = None) -> np.ndarray:
-        zero, one = self.counts[0][slots], self.counts[1][slots]
-        if leave is not None:  # without the word itself
-            zero, one = zero - (1 - leave), one - leave
-        return np.log(np.maximum(one, 0) + 0.05) - np.log(np.maximum(zero, 0) + 0.05)
-
-    def learn(self, words: list[bytes], rate: float) -> None:
-        """One online step of the weights for each bit place, counting what the refinement needs."""
-        for slots, gate, bit, _ in _bits(words):
-            x = self._opinions(slots, bit.astype(np.float32))
-            z = np.clip((self.weights[gate].T * x).sum(0), -12, 12)
-            error = bit - 1 / (1 + np.exp(-z))
-            sums = np.stack([np.bincount(gate, error * row, PLACES * 8) for row in x], 1)
-            self.weights += rate * sums / np.maximum(np.bincount(gate, minlength=PLACES * 8), 1)[:, None]
-            level = self._level(z, gate)
-            self.hits += np.bincount(level, bit, LEVELS * 8)
-            self.seen += np.bincount(level, minlength=LEVELS * 8)
-
-    def _level(self, z: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return (gate % 8) * LEVELS + np.rint((z + 12) / 24 * (LEVELS - 1)).astype(int)
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word's spelling, its end included."""
-        total = np.zeros(len(words))
-        for slots, gate, bit, word in _bits(words):
-            z = np.clip((self.weights[gate].T * self._opinions(slots)).sum(0), -12, 12)
-            level = self._level(z, gate)
-            p = 1 / (1 + np.exp(-z))
-            p = (p + (self.hits[level] + p) / (self.seen[level] + 1)) / 2
-            total += np.bincount(word, np.log10(np.where(bit == 1, p, 1 - p)), len(words))
-        return total
 
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, word, count in training texts) of the distinct words of each block."""
-    for batch in batches:
-        training = batch.column(0).to_numpy(zero_copy_only=False).astype(bool)
-        for block in blocks(batch.column(1)):
-            words = block.words()
-            keys = block.hasher(lower=True)(words.starts, words.ends)
-            keys, first, which = np.unique(keys, return_index=True, return_inverse=True)
-            counts = np.bincount(which, training[block.first + words.rows], len(keys)).astype(np.int64)
-            lowered = LOWER[block.data].tobytes()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array([lowered[a:b] for a, b in zip(words.starts[first], words.ends[first], strict=True)],
-                                                         pa.binary()), pa.array(counts)], names=["key", "word", "n"])
-
-
-def _spelling_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+_BYTES, _PLACE = np.arange(256)[:, None], np.arange(8)
+_BIT = (_BYTES >> (7 - _PLACE)) & 1
+# A slot is the context's hash, changed by a code for the bits of the byte that are already known.
+_KNOWN_BITS = np.random.default_rng(11).integers(0, 1 << BITS, 256)[(_BYTES | 256) >> (8 - _PLACE)]
+_BEFORE_TEXT = np.array([(1 << 64) - (1 << 8 * k) for k in range(8)] + [0], np.uint64)
+
+
+class Stream:
+    """The bytes of a block's texts, each closed by ``END``, with what is known before each byte."""
+
+    def __init__(self, block: Block):
+        size = np.diff(block.offsets) + 1
+        self.n, self.size = block.n, size
+        self.data = np.insert(block.data, block.offsets[1:], END)
+        self.row = np.repeat(np.arange(block.n), size)
+        at = np.arange(len(self.data))
+        self.place = at - np.repeat(np.cumsum(size) - size, size)
+        self.past = _BEFORE_TEXT[np.minimum(self.place, 8)]  # the last eight bytes as a number
+        for k in range(1, 9):
+            self.past[k:] |= self.data[:-k].astype(np.uint64) << np.uint64(8 * (k - 1))
+        opens = self.place == 0
+        opens[1:] |= IS_SPACE[self.data[:-1]]
+        self.gate = np.minimum(at - np.maximum.accumulate(np.where(opens, at, 0)), PLACES - 1)
+
+    def slots(self, chosen: slice | np.ndarray) -> Iterator[np.ndarray]:
+        """Per predictor, the slots (byte, bit) of the chosen bytes."""
+        past, known = self.past[chosen], _KNOWN_BITS[self.data[chosen]]
+        for k, order in enumerate(ORDERS):
+            context = (past << np.uint64(64 - 8 * order)) ^ (past << np.uint64(64 - 8 * order)) >> np.uint64(29)
+            context = (context * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS)
+            yield (context.astype(np.int64)[:, None] ^ known) + (k << BITS)
+
+
+def _log_odds(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
+    return np.log(np.maximum(one, 0) + np.float32(0.05)) - np.log(np.maximum(zero, 0) + np.float32(0.05))
+
+
+class Mixer:
+    """Opinions of the trained bit predictors, the weights a text starts with and the refinement table."""
+
+    def __init__(self, counts: np.ndarray, weights: np.ndarray | None = None, refined: np.ndarray | None = None):
+        """Without weights, the model is one to learn them with: each bit is predicted without its own count."""
+        zero, one = counts.astype(np.float32).reshape(-1, 2).T
+        self.learning = weights is None
+        self.opinions = np.stack([_log_odds(zero - 1, one), _log_odds(zero, one - 1)], 1).ravel() if self.learning else _log_odds(zero, one)
+        self.weights = np.full((PLACES, 8, len(ORDERS)), FIRST_WEIGHT, np.float32) if self.learning else weights.astype(np.float32)
+        self.refined = refined
+        self.hits, self.seen = np.zeros(8 * LEVELS), np.zeros(8 * LEVELS)
+
+    def read(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Per text of the block: the log10 probability of its bytes and end, and its weights after them."""
+        stream = Stream(block)
+        weights = np.tile(self.weights, (stream.n, 1, 1))
+        total = np.zeros(stream.n)
+        # All texts of the block advance together; within a step, bytes with the same weights stand together.
+        key = (stream.place // STEP * stream.n + stream.row) * PLACES + stream.gate
+        order = np.argsort(key, kind="stable")
+        key = key[order]
+        groups = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        owner, step = key[groups] % (stream.n * PLACES), key[groups] // (stream.n * PLACES)
+        steps = np.append(np.flatnonzero(np.append(True, step[1:] != step[:-1])), len(groups))
+        groups = np.append(groups, len(key))
+        done = 0
+        while done < len(steps) - 1:
+            # As many whole steps as fit the window, but at least one.
+            last = max(done + 1, int(np.searchsorted(groups[steps], groups[steps[done]] + WINDOW, "right")) - 1)
+            lo, hi = groups[steps[done]], groups[steps[last]]
+            chosen = order[lo:hi]
+            bit = _BIT[stream.data[chosen]]
+            x = np.empty((hi - lo, 8, len(ORDERS)), np.float32)
+            for k, slots in enumerate(stream.slots(chosen)):
+                x[:, :, k] = self.opinions[2 * slots + bit if self.learning else slots]
+            z = np.empty((hi - lo, 8), np.float32)
+            for a, b in zip(steps[done:last], steps[done + 1:last + 1], strict=True):
+                here = slice(groups[a] - lo, groups[b] - lo)
+                own = weights[owner[a:b]]
+                z[here] = np.einsum("ibk,ibk->ib", np.repeat(own, np.diff(groups[a:b + 1]), 0), x[here]).clip(-12, 12)
+                error = bit[here] - 1 / (1 + np.exp(-z[here]))
+                moves = np.add.reduceat(error[:, :, None].astype(np.float32) * x[here], groups[a:b] - groups[a], 0)
+                weights[owner[a:b]] = own + np.float32(RATE) * moves
+            level = _PLACE * LEVELS + np.rint((z + 12) * ((LEVELS - 1) / 24)).astype(np.int64)
+            p = 1 / (1 + np.exp(-z.astype(np.float64)))
+            if self.learning:
+                self.hits += np.bincount(level.ravel(), bit.ravel(), 8 * LEVELS)
+                self.seen += np.bincount(level.ravel(), minlength=8 * LEVELS)
+            else:
+                p = (p + self.refined[level]) / 2
+            total += np.bincount(stream.row[chosen], np.log10(np.where(bit == 1, p, 1 - p)).sum(1), stream.n)
+            done = last
+        return total, weights.reshape(stream.n, -1)
+
+
+def _context_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's table of bits seen per slot, in pieces that can be summed apart."""
-    size = len(ORDERS) << BITS
-    counts = np.zeros(2 * size, np.float32)
+    counts = np.zeros(2 * len(ORDERS) << BITS, np.uint32)
     for batch in batches:
-        for lo in range(0, len(batch), WORD_BLOCK):
-            for slots, _, bit, _ in _bits(batch.column(0)[lo:lo + WORD_BLOCK].to_pylist()):
-                np.add.at(counts, (slots + bit.astype(np.int64) * size).ravel(), np.float32(1))
-    pieces = np.split(counts, 64)
-    yield pa.RecordBatch.from_arrays([pa.array(range(64), pa.int64()), pa.array([p.tobytes() for p in pieces])], names=["piece", "counts"])
+        for block in blocks(batch.column(0)):
+            stream = Stream(block)
+            for lo in range(0, len(stream.data), WINDOW):
+                window = slice(lo, lo + WINDOW)
+                bit = _BIT[stream.data[window]]
+                for slots in stream.slots(window):
+                    np.add.at(counts, (2 * slots + bit).ravel(), np.uint32(1))
+    yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int64()), pa.array([p.tobytes() for p in np.split(counts, PIECES)])],
+                                     names=["piece", "counts"])
 
 
 def _sum_pieces(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(c.as_buffer(), np.float32).astype(np.float64) for c in table.column("counts"))
-    return pa.table({"piece": table.column("piece")[:1], "counts": pa.array([total.astype(np.float32).tobytes()])})
+    """The sum of one piece over all tasks; a pair of counts too large for 16 bits is scaled down together."""
+    total = sum(np.frombuffer(c.as_buffer(), np.uint32).astype(np.float64) for c in table.column("counts")).reshape(-1, 2)
+    total /= np.maximum(total.max(1, keepdims=True) / 65535, 1)
+    return pa.table({"piece": table.column("piece")[:1], "counts": pa.array([np.ceil(total).astype(np.uint16).tobytes()])})
 
 
 def _learn(shared) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, step = Speller(shared.value), 0
+        model, weights, size = Mixer(shared.value), 0, 0
         for batch in batches:
-            for lo in range(0, len(batch), WORD_BLOCK):
-                model.learn(batch.column(0)[lo:lo + WORD_BLOCK].to_pylist(), 0.5 / (1 + step / 20))
-                step += 1
-        if step:
-            yield pa.RecordBatch.from_arrays([pa.array([x.astype(np.float64).tobytes()]) for x in (model.weights * step, model.hits, model.seen)]
-                                             + [pa.array([step])], names=["weights", "hits", "seen", "steps"])
+            for block in blocks(batch.column(0)):
+                length = np.diff(block.offsets) + 1
+                weights, size = weights + length @ model.read(block)[1].astype(np.float64), size + int(length.sum())
+        if size:
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()]) for x in (weights, model.hits, model.seen)] + [pa.array([size])],
+                                             names=["weights", "hits", "seen", "size"])
     return run
 
 
-def train_speller(words: DataFrame) -> Speller:
-    """Count and learn over all words (one binary column); each distinct word counts once."""
+def train_mixer(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(counts, weights, refinement table) learned from every byte of all texts (one column)."""
+    spark = texts.sparkSession
     # A task's table has a fixed size, so as many tasks as there are cores keep what is summed small.
-    words = words.coalesce(words.sparkSession.sparkContext.defaultParallelism)
-    rows = words.mapInArrow(_spelling_counts, "piece long, counts binary").groupBy("piece").applyInArrow(
-        _sum_pieces, "piece long, counts binary").collect()
-    size = len(ORDERS) << BITS
-    pieces = [np.frombuffer(r.counts, np.float32) for r in sorted(rows)]
-    model = Speller((np.concatenate(pieces) if pieces else np.zeros(2 * size)).reshape(2, size))
-    shared = words.sparkSession.sparkContext.broadcast(model.counts)  # a fixed size
-    steps, weights = 0, 0
-    for r in words.mapInArrow(_learn(shared), "weights binary, hits binary, seen binary, steps long").toLocalIterator():
-        steps, weights = steps + r.steps, weights + np.frombuffer(r.weights)
-        model.hits, model.seen = model.hits + np.frombuffer(r.hits), model.seen + np.frombuffer(r.seen)
-    if steps:
-        model.weights = (weights / steps).reshape(PLACES * 8, len(ORDERS))
-    return model
-
-
-def _spell(shared) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo in range(0, len(batch), WORD_BLOCK):
-                part = batch.slice(lo, WORD_BLOCK)
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(shared.value.log10(part.column(1).to_pylist()))],
-                                                 names=["key", "n", "spelling"])
-    return run
+    rows = texts.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(_context_counts, "piece long, counts binary").groupBy(
+        "piece").applyInArrow(_sum_pieces, "piece long, counts binary").collect()
+    counts = np.concatenate([np.frombuffer(r.counts, np.uint16) for r in sorted(rows)]) if rows else np.zeros(2 * len(ORDERS) << BITS, np.uint16)
+    shared = spark.sparkContext.broadcast(counts)  # a fixed size
+    weights, hits, seen, size = np.zeros(PLACES * 8 * len(ORDERS)), np.zeros(8 * LEVELS), np.zeros(8 * LEVELS), 0
+    for r in texts.mapInArrow(_learn(shared), "weights binary, hits binary, seen binary, size long").toLocalIterator():
+        weights, size = weights + np.frombuffer(r.weights), size + r.size
+        hits, seen = hits + np.frombuffer(r.hits), seen + np.frombuffer(r.seen)
+    shared.unpersist()
+    weights = weights / size if size else np.full(len(weights), FIRST_WEIGHT)
+    plain = np.tile(1 / (1 + np.exp(-np.linspace(-12, 12, LEVELS))), 8)
+    return counts, weights.reshape(PLACES, 8, len(ORDERS)), (hits + plain) / (seen + 1)
 
 
-def log_gamma(x: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the gamma function for positive numbers."""
-    shift = sum(np.log(x + k) for k in range(8))
-    x = x + 8
-    return (x - 0.5) * np.log(x) - x + 0.9189385332046727 + 1 / (12 * x) - 1 / (360 * x**3) - shift
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, count) of the distinct words of each block."""
+    for batch in batches:
+        for block in blocks(batch.column(0)):
+            words = block.words()
+            keys, counts = np.unique(block.hasher(lower=True)(words.starts, words.ends), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
 
 
-def word_scores(times: np.ndarray, n: np.ndarray, spelling: np.ndarray, tokens: int, types: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per (text, word): its part of the plain and of the adaptive log10 score."""
-    base = times * np.log10((n + 1) / (tokens + types + 1))
-    p = (np.maximum(n - DISCOUNT, 0) + (DISCOUNT * types + 1) * 10.0**np.maximum(spelling, -290)) / (tokens + 1)
-    a = MEMORY * np.maximum(p, 1e-300)
-    log_a = np.where(spelling < -290, np.log(a) + (spelling + 290) * np.log(10) * (n == 0), np.log(a))
-    # a (a + 1) ... (a + times - 1)
-    more = np.where(times > 1, log_gamma(a + times) - log_gamma(a + 1), 0)
-    return base, (log_a + more) / np.log(10)
+def word_score(times: np.ndarray, n: np.ndarray, tokens: int, types: int) -> np.ndarray:
+    """Per (text, word): its part of the log10 score by word counts."""
+    return times * np.log10((n + 1) / (tokens + types + 1))
 
 
-def _document_words(shared) -> Callable:
-    """Rows (row, doc_id, key, times, known, base, score): one per rare word of a text, and one for all the rest.
+def _document_scores(shared, counted) -> Callable:
+    """Rows (row, doc_id, key, times, length, known, base, score): one per rare word of a text, and one for all the rest.
 
-    The latter has ``times`` 0, sums over the common words and the text's end, and its own number as key.
+    The latter has ``times`` 0, the text's score, sums over the common words and the text's end, and its own number as key.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, n, spelling, tokens, types, texts = shared.value
+        model = Mixer(*shared.value)
+        common, n, tokens, types, texts = counted.value
         for batch in batches:
             for block in blocks(batch.column(2)):
                 words = block.words()
@@ -207,17 +219,15 @@ def _document_words(shared) -> Callable:
                 if len(common):
                     at = np.minimum(np.searchsorted(common, keys), len(common) - 1)
                     known = common[at] == keys
-                base, score = word_scores(times[known], n[at[known]], spelling[at[known]], tokens, types)
-                end_base, end_score = word_scores(np.ones(1), np.array([texts]), np.full(1, -300.0), tokens, types)
+                base = word_score(times[known], n[at[known]], tokens, types)
                 length = np.bincount(words.rows, minlength=block.n) + 1
-                memory = (log_gamma(np.array([MEMORY])) - log_gamma(MEMORY + length)) / np.log(10)
-                sums = [np.bincount(rows[known], v, block.n) for v in (times[known] * (n[at[known]] > 0), base, score)]
+                sums = [np.bincount(rows[known], v, block.n) for v in (times[known], base)]
                 number, ids = batch.column(0).slice(block.first, block.n), batch.column(1).slice(block.first, block.n)
                 zero = pa.array(np.zeros(block.n, np.int64))
                 names = ["row", "doc_id", "key", "times", "length", "known", "base", "score"]
                 yield pa.RecordBatch.from_arrays(
                     [number, ids, number, zero, pa.array(length), pa.array(sums[0].astype(np.int64) + (texts > 0)),
-                     pa.array(sums[1] + end_base), pa.array(sums[2] + end_score + memory)], names=names)
+                     pa.array(sums[1] + word_score(1, texts, tokens, types)), pa.array(model.read(block)[0])], names=names)
                 rare = np.flatnonzero(~known)
                 zero, none = pa.array(np.zeros(len(rare), np.int64)), pa.array(np.zeros(len(rare)))
                 yield pa.RecordBatch.from_arrays(
@@ -226,46 +236,34 @@ def _document_words(shared) -> Callable:
     return run
 
 
-def _rare_scores(tokens: int, types: int) -> Callable:
-    """Adds the scores of joined rare words."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, ids, times, length, known, base, score, n, spelling = batch.columns
-            times, n = times.to_numpy(), n.fill_null(0).to_numpy()
-            parts = word_scores(np.maximum(times, 1), n, spelling.fill_null(0.0).to_numpy(), tokens, types)
-            base, score = (np.where(times > 0, part, own.to_numpy()) for part, own in zip(parts, (base, score), strict=True))
-            yield pa.RecordBatch.from_arrays(
-                [row, ids, length, pa.array(np.where((times > 0) & (n > 0), times, known.to_numpy())), pa.array(base), pa.array(score)],
-                names=["row", "doc_id", "length", "known", "base", "score"])
-    return run
-
-
 def text_likelihood(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score and score (log10 probabilities).
 
-    ``training`` says which rows to learn from; null counts as no. ``base_score`` is that of word counts with
-    one added to each. A null or empty text is its end alone. Repeated rows are scored each on its own. Without
-    a training text every word is judged by its spelling under untrained predictors; an empty table gives an
-    empty result. Only the id and the text are read.
+    ``training`` says which rows to learn from; null counts as no. ``score`` is that of the text's bytes in their
+    order, ``base_score`` that of word counts with one added to each. A null or empty text is its end alone.
+    Repeated rows are scored each on its own. Without a training text every bit is as likely as not; an empty
+    table gives an empty result. Only the id and the text are read.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    learned = F.coalesce(training, F.lit(False))
-    words = docs.select(learned.alias("training"), docs[text].alias("text")).mapInArrow(
-        _count_words, "key long, word binary, n long").groupBy("key").agg(F.first("word").alias("word"), F.sum("n").alias("n")).checkpoint()
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("types")).first()
-    texts = docs.where(learned).count()
+    learned = docs.where(F.coalesce(training, F.lit(False))).select(docs[text].alias("text"))
+    words = learned.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("types")).first()
+    texts = learned.count()
     tokens, types = total.n + texts, total.types + (texts > 0)
-    model = spark.sparkContext.broadcast(train_speller(words.where("n > 0").select("word")))
-    spelled = words.select("key", "word", "n").mapInArrow(_spell(model), "key long, n long, spelling double").checkpoint()
-    top = spelled.where(F.col("n") * COMMON_WORDS >= max(tokens, 1)).toPandas()
+    top = words.where(F.col("n") * COMMON_WORDS >= max(tokens, 1)).toPandas()
     keys = top["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    common = spark.sparkContext.broadcast((keys[order], top["n"].to_numpy()[order], top["spelling"].to_numpy()[order], tokens, types, texts))
+    common = spark.sparkContext.broadcast((keys[order], top["n"].to_numpy()[order], tokens, types, texts))
+    model = spark.sparkContext.broadcast(train_mixer(learned))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", docs[text].alias("text"))
-    parts = rows.mapInArrow(_document_words(common), "row long, doc_id long, key long, times long, length long, known long, base double, score double")
-    return (parts.join(spelled, "key", "left").select("row", "doc_id", "times", "length", "known", "base", "score", "n", "spelling")
-            .mapInArrow(_rare_scores(tokens, types), "row long, doc_id long, length long, known long, base double, score double")
-            .groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum("length").alias("n_tokens"), F.sum("known").alias("n_known"),
-                                F.sum("base").alias("base_score"), F.sum("score").alias("score"))
+    parts = rows.mapInArrow(_document_scores(model, common),
+                            "row long, doc_id long, key long, times long, length long, known long, base double, score double")
+    n, rare = F.coalesce("n", F.lit(0)), F.col("times") > 0
+    return (parts.join(words, "key", "left")
+            .groupBy("row").agg(
+                F.max("doc_id").alias("doc_id"), F.sum("length").alias("n_tokens"),
+                F.sum(F.when(rare, F.when(n > 0, F.col("times")).otherwise(0)).otherwise(F.col("known"))).alias("n_known"),
+                F.sum(F.when(rare, F.col("times") * F.log10((n + 1) / F.lit(float(tokens + types + 1)))).otherwise(F.col("base"))).alias("base_score"),
+                F.sum("score").alias("score"))
             .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"))

@@ -99,6 +99,17 @@ def test_base_likelihood_equals_word_counts(docs, texts):
         assert np.isfinite(r.score) and r.score < 0
 
 
+def test_likelihood_depends_on_the_order_of_words(spark, texts):
+    from pyspark.sql import functions as F
+
+    text = texts[8]
+    rows = [(1, text), (2, " ".join(reversed(text.split(" ")))), (3, text)]
+    found = {r.doc_id: r for r in context_mixing.text_likelihood(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 1).collect()}
+    assert found[1].base_score == pytest.approx(found[2].base_score)
+    assert found[1].score == pytest.approx(found[3].score)
+    assert found[1].score > found[2].score + 10
+
+
 def test_pieces_hold_every_token_once(docs, texts):
     from tokenizers import Tokenizer
 
