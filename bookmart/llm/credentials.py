@@ -48,16 +48,20 @@ _SPANS_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
                                    ("base", pa.bool_())]))
 
 
-def _runs(member: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of runs of at least ``least`` members."""
+def _runs(member: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of runs of at least ``least`` members within one text."""
     edge = np.flatnonzero(np.diff(np.concatenate([[False], member, [False]]).view(np.int8)))
-    starts, ends = edge[::2], edge[1::2]
+    # Texts touch in the buffer, so a run also ends, and the next begins, where a text does.
+    inner = np.unique(offsets[1:-1])
+    inner = inner[(inner > 0) & (inner < len(member))]
+    inner = inner[member[inner - 1] & member[inner]]
+    starts, ends = np.sort(np.concatenate([edge[::2], inner])), np.sort(np.concatenate([edge[1::2], inner]))
     long = ends - starts >= least
     return starts[long], ends[long]
 
 
 def candidate_rows(block: Block) -> np.ndarray:
-    """Rows that may hold a secret; a run that crosses into the next text only adds a row to look at."""
+    """Rows that may hold a secret; a name that crosses into the next text only adds a row to look at."""
     found = []
     lowered = block.data.tobytes().lower()
     for name in (*NAMES, b"akia"):
@@ -65,11 +69,11 @@ def candidate_rows(block: Block) -> np.ndarray:
         while at >= 0:
             found.append(at)
             at = lowered.find(name, at + 1)
-    starts, ends = _runs(_TOKEN_BYTE[block.data], 20)
+    starts, ends = _runs(_TOKEN_BYTE[block.data], block.offsets, 20)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[block.data])])
     odd = digits[ends] > digits[starts]
-    hex_starts, hex_ends = _runs(_HEX_BYTE[block.data], 24)
-    spans = np.concatenate([found, starts[odd], ends[odd] - 1, hex_starts, hex_ends - 1]).astype(np.int64)
+    hex_starts, hex_ends = _runs(_HEX_BYTE[block.data], block.offsets, 24)
+    spans = np.concatenate([found, starts[odd], hex_starts]).astype(np.int64)
     return np.unique(block.rows_of(spans))
 
 

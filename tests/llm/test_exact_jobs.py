@@ -149,6 +149,15 @@ def test_secrets_are_found_and_redacted(spark):
     assert [found[i].text for i in (1, 2, 3, 4)] == ["é [SECRET] x", None, "password=abc", "[SECRET]"]
 
 
+def test_adjacent_texts_of_one_secret_are_all_redacted(spark):
+    key = "0123456789abcdef" * 2  # made up
+    rows = [(i, t) for i, t in enumerate([key, key, key, "", key, None, key[:20], key[:20], key])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r for r in credentials.find_credentials(docs, redact=True).collect()}
+    assert [found[i].text for i, _ in rows] == ["[SECRET]" if t == key else t for _, t in rows]
+    assert [len(found[i].spans) for i, _ in rows] == [int(t == key) for _, t in rows]
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     rows = [(1, "4111 1111 1111 1111 on 2020-02-29"), (2, "x 4111111111111111, a.b1@x.invalid 10.0.0.1"), (3, None), (4, ""), (5, "4111111111111112 1.2.3.400")]
     out = {r.doc_id: r for r in pseudonyms.pseudonymize(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
