@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 FIRST_DAY, DAYS = "1900-01-01", (319, 229)  # 319 * 229 days: 1900-01-01 to 2099-12-31
 
-CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)"
 PHONE = r"(?:\+\d{1,3} )?\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\w.-])(?:\+\d{1,3}[ -])?\d{3}-\d{3}-\d{4}(?![\w-])"
 IDENTITY = r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]|\.\d)"
+# A run of digit groups that may hold card numbers, an expiry date or a code; it ends before a value of another kind.
+CARD = rf"(?<![\w.-])\d(?:(?:[ -](?!(?:{DATE})|(?:{PHONE})|(?:{IDENTITY})))?\d){{12,400}}(?![\w-]|\.\d)"
+# The usual groupings of one card number, the most common first.
+CARD_FORMS = (r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}", r"\d{4}([ -])\d{6}\1\d{4,5}", r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}\1\d{3}", r"\d{13,19}")
 EMAIL = r"(?<![\w.+-])[A-Za-z0-9][\w.+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-ANY = "|".join(f"(?:{p})" for p in (EMAIL, DATE, CARD, PHONE, IDENTITY, ADDRESS))
+ANY = "|".join(f"(?:{p})" for p in (EMAIL, DATE, PHONE, IDENTITY, CARD, ADDRESS))
 
 
 def _keyed(key: str, tweak: str, turn: Column, value: Column) -> Column:
@@ -99,6 +102,32 @@ def permute_name(name: Column, key: str) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turn, lambda s: F.concat(s["a"], s["b"]))
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, r"\D", "")
+
+
+def replace_cards(run: Column, key: str) -> Column:
+    """The run of digit groups with each card number in it replaced; other numbers around them stay."""
+    def renewed(card: Column) -> Column:
+        body = permute_digits(_digits(card).substr(F.lit(1), F.length(_digits(card)) - 1), key, "card")
+        return F.aggregate(F.array(body), F.lit(""), lambda _, b: refill(card, F.concat(b, check_digit(b))))
+
+    def step(s: Column, i: Column) -> Column:
+        rest = run.substr(i, F.length(run))
+        forms = F.array(*[F.regexp_extract(rest, f"^(?:{form})(?!\\d)", 0) for form in CARD_FORMS])
+        cards = F.filter(forms, lambda c: (c != "") & F.call_function("luhn_check", _digits(c)))
+        other = F.struct((i + 1).alias("at"), F.concat(s["out"], run.substr(i, F.lit(1))).alias("out"))
+        found = F.transform(F.slice(cards, 1, 1), lambda c: F.struct((i + F.length(c)).alias("at"), F.concat(s["out"], renewed(c)).alias("out")))
+        opens = (i == 1) | run.substr(i - 1, F.lit(1)).rlike(r"\D")
+        return F.when(i < s["at"], s).when(opens, F.coalesce(F.get(found, F.lit(0)), other)).otherwise(other)
+
+    start = F.struct(F.lit(1).alias("at"), F.lit("").alias("out"))
+    new = F.aggregate(F.sequence(F.lit(1), F.length(run)), start, step, lambda s: s["out"])
+    # A card number may also be grouped in another way, if it stands alone.
+    alone = (F.length(_digits(run)) <= 19) & F.call_function("luhn_check", _digits(run))
+    return F.aggregate(F.array(new), F.lit(""), lambda _, n: F.when((n == run) & alone, renewed(run)).otherwise(n))
+
+
 def _whole(pattern: str) -> str:
     """The pattern for a value on its own: what may stand around it is already checked."""
     return f"^(?:{pattern})$"
@@ -106,7 +135,7 @@ def _whole(pattern: str) -> str:
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value; a value that fails its validation stays."""
-    digits = F.regexp_replace(value, r"\D", "")
+    digits = _digits(value)
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("bigint"))
     whole = F.aggregate(octets, F.lit(0).cast("bigint"), lambda s, o: s * 256 + o)
     moved_address = permute_number(whole, 65536, 65536, key, "address")
@@ -118,8 +147,6 @@ def pseudonym(value: Column, key: str) -> Column:
     new_day = F.date_add(F.lit(FIRST_DAY).cast("date"), permute_number(number_of_day, *DAYS, key, "date").cast("int"))
     date = F.when(form == "dd/MM/yyyy", F.date_format(new_day, "dd/MM/yyyy")).when(
         form == "dd.MM.yyyy", F.date_format(new_day, "dd.MM.yyyy")).otherwise(F.date_format(new_day, "yyyy-MM-dd"))
-    body = permute_digits(digits.substr(F.lit(1), F.length(digits) - 1), key, "card")
-    card = F.concat(body, check_digit(body))
     country = F.greatest(F.length(digits) - 10, F.lit(0))  # a country code stays
     number = F.concat(digits.substr(F.lit(1), country), permute_digits(digits.substr(country + 1, F.lit(10)), key, "number"))
     at = F.instr(value, "@")
@@ -127,14 +154,16 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(at > 0, F.concat(permute_name(value.substr(F.lit(1), at - 1), key), value.substr(at, F.length(value))))
         .when(value.rlike(_whole(DATE)), F.when(number_of_day.between(0, DAYS[0] * DAYS[1] - 1), date).otherwise(value))
         .when(value.rlike(_whole(ADDRESS)), F.when(F.forall(octets, lambda o: o <= 255), address).otherwise(value))
-        .when(value.rlike(_whole(CARD)) & F.call_function("luhn_check", digits), refill(value, card))
+        .when(value.rlike(_whole(CARD)), replace_cards(value, key))
         .when(value.rlike(_whole(f"{PHONE}|{IDENTITY}")), refill(value, number))
         .otherwise(value)
     )
 
 
 def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """All columns with the text's personal data replaced, then ``n_replaced`` (long).
+    """All columns with the text's personal data replaced, then ``n_replaced`` (long): the places that changed.
+
+    Card numbers with nothing but a blank or hyphen between them are one place.
 
     A null text stays null and an empty one empty, with nothing replaced. Each row is rewritten on its own and
     nothing shuffles, so repeated rows give equal results and an empty table an empty one. A column named
@@ -142,7 +171,7 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     columns = [c for c in docs.columns if c != "n_replaced"]
-    marked = docs.select(*columns, F.when(F.col(text).rlike(r"\d"), found).alias("_found"))
+    marked = docs.select(*columns, F.when(F.col(text).rlike(r"[\d@]"), found).alias("_found"))
     new = F.transform("_found", lambda v: pseudonym(v, key))
     gaps = F.split(text, ANY, -1)
     renewed = marked.withColumn("_new", F.when(F.size("_found") > 0, new))

@@ -168,6 +168,20 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert (out[3].text, out[4].text, out[5].text, out[5].n_replaced) == (None, "", rows[4][1], 0)
 
 
+def test_personal_data_next_to_other_numbers_is_replaced(spark):
+    card, phone = "4111 1111 1111 1111", "555-123-4567"  # made up, like the address
+    texts = ["write to ann.lee@mail.invalid", card, f"{card} 12/27", f"{card} 123", f"2024 12 {card} 123 12/27", f"{card} {card}", f"{card} {phone}",
+             f"123 {phone}", f"{phone} {phone}", "378282246310005 1227", "4111 111111 111111"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = [r.text for r in pseudonyms.pseudonymize(docs, "key").orderBy("doc_id").collect()]
+    new_card, new_phone = out[1], out[8].split(" ")[0]
+    assert new_card != card and new_phone != phone
+    assert out[0].endswith("@mail.invalid") and "ann.lee" not in out[0]
+    assert out[1:9] == [t.replace(card, new_card).replace(phone, new_phone) for t in texts[1:9]]
+    assert out[9].endswith(" 1227") and out[9] != texts[9]
+    assert out[10].replace(" ", "") == new_card.replace(" ", "")
+
+
 def test_changed_benchmark_passage_is_found(spark, texts):
     item = texts[8].split(" ")[:30]
     leak = [w if k % 9 else "other" for k, w in enumerate(item)]
