@@ -191,6 +191,15 @@ def test_changed_benchmark_passage_is_found(spark, texts):
     assert decontamination.benchmark_overlaps(docs.limit(0), benchmark).count() == 0
 
 
+def test_quotes_and_short_benchmark_texts_are_found(spark):
+    item = [f"word{k}" for k in range(200)]
+    texts = {1: "so " + " ".join(item[70:130]) + " it says", 2: " ".join(item[70:80]), 3: "he said: Never mind that.", 4: "never say that", 5: "six of one and half"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item)), (8, "never mind that"), (9, "one"), (10, "six of one and half dozen")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.start_word, r.end_word, r.n_equal) for r in decontamination.benchmark_overlaps(docs, benchmark).collect()}
+    assert found == {(1, 7): (1, 61, 60), (3, 8): (2, 5, 3), (5, 9): (2, 3, 1)}
+
+
 def test_repetition_measures_equal_a_count(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     for r in fertility.fertility_rules(docs, path, keep=["doc_id"]).collect():
