@@ -7,7 +7,9 @@ a stretch of text. Anchors that occur once are dropped after a shuffle of their
 hashes alone; equal stretches are reduced to their first place, again by hashes.
 Where an anchor still has several different stretches, their texts are searched
 with a run-length compressed index per group of anchors for strings that also
-start earlier.
+start earlier. An anchor with more text than one group may hold, such as one at the
+edge of a passage that many documents quote, is split: its strings are compared
+one by one, by their hashes.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from bookmart.session import checkpoint_root, new_workspace
 
 LENGTH, ANCHOR = 100, 32
 GROUP_BYTES = 4 << 20
+WHOLE, SPLIT = -1, -2  # marks in place of a group: nothing to search, and strings compared by their hashes
 
 
 def stretches(block: Block) -> tuple[np.ndarray, ...]:
@@ -106,6 +109,25 @@ def _varied_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 names=["group", "doc_id", "start", "stretch"])
 
 
+def _split_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, doc_id, start) of every string in the stretches of split anchors."""
+    for batch in batches:
+        rows, start, count, group = _lists(batch.column(2))
+        chosen = np.flatnonzero(group == SPLIT)
+        rows, start, count = rows[chosen], start[chosen], count[chosen]
+        for block in blocks(batch.column(1)):
+            here = slice(*np.searchsorted(rows, [block.first, block.first + block.n]))
+            n = count[here]
+            row = np.repeat(rows[here], n) - block.first
+            place = np.repeat(start[here] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            inside = np.flatnonzero(block.offsets[row] + place + LENGTH <= block.offsets[row + 1])
+            row, place = row[inside], place[inside]
+            at = block.offsets[row] + place
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(block.hasher()(at, at + LENGTH).view(np.int64)), batch.column(0).take(pa.array(row + block.first)), pa.array(place)],
+                names=["key", "doc_id", "start"])
+
+
 def earlier_strings(texts: list[bytes], documents: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     """Per stretch, the places of its strings that also start at an earlier (document, place) of the group."""
     size = np.array([len(t) + 1 for t in texts])
@@ -171,13 +193,14 @@ def _cut(shared) -> Callable:
     return run
 
 
-def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", group_bytes: int = GROUP_BYTES) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and ``kept`` (binary).
 
     A byte goes if a 100-byte string over it also starts earlier: in a document of smaller id, or further up.
     Null, empty and shorter texts stay as they are. Rows without an id stay whole. Equal rows are cut alike; where
     rows of one id differ in text, what is found in one may be cut from the others too. An empty table gives an
-    empty result; columns other than the id and the text are not read.
+    empty result; columns other than the id and the text are not read. ``group_bytes`` bounds the text that is
+    searched at once and does not change the result.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -192,13 +215,20 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     first = spark.read.parquet(folder)
     size = first.agg(F.coalesce(F.sum(F.col("n") + LENGTH), F.lit(0))).first()[0]
     # Only anchors with several different stretches can hide equal strings in them.
-    varied = first.groupBy("anchor").agg(F.count("*").alias("contents")).where("contents > 1").select(
-        "anchor", F.pmod(F.xxhash64("anchor"), F.lit(1 + size // GROUP_BYTES)).alias("group"))
+    varied = first.groupBy("anchor").agg(F.count("*").alias("contents"), F.sum(F.col("n") + LENGTH).alias("bytes")).where("contents > 1").select(
+        "anchor", F.when(F.col("bytes") > group_bytes, SPLIT).otherwise(F.pmod(F.xxhash64("anchor"), F.lit(1 + size // group_bytes))).alias("group"))
     heads = first.join(varied, "anchor", "left").groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "n", F.coalesce("group", F.lit(-1)).alias("group"))).alias("heads"))
+        F.collect_list(F.struct("start", "n", F.coalesce("group", F.lit(WHOLE)).alias("group"))).alias("heads"))
     # Both uses of this join share one shuffle of the texts.
     known_heads = docs.join(heads, "doc_id", "left").select("doc_id", "text", "heads")
     spans = known_heads.mapInArrow(_varied_texts, "group long, doc_id long, start long, stretch binary").groupBy("group").applyInArrow(
-        _search_group, "doc_id long, from long, to long").groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
+        _search_group, "doc_id long, from long, to long")
+    if not varied.where(F.col("group") == SPLIT).isEmpty():
+        strings = known_heads.mapInArrow(_split_strings, "key long, doc_id long, start long")
+        place = F.struct("doc_id", "start")
+        earliest = strings.groupBy("key").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).where("earliest < latest")
+        spans = spans.union(strings.join(earliest, "key").where(place > F.col("earliest")).select(
+            "doc_id", F.col("start").alias("from"), (F.col("start") + LENGTH).alias("to")))
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
     return known_heads.join(spans, "doc_id", "left").select("doc_id", "text", "heads", "spans").mapInArrow(
         _cut(known), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

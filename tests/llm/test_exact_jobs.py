@@ -55,7 +55,8 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
         i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
-def test_repeated_passages_equal_a_scan_of_all_strings(docs, texts):
+@pytest.mark.parametrize("group_bytes", [repeats.GROUP_BYTES, 300])
+def test_repeated_passages_equal_a_scan_of_all_strings(docs, texts, group_bytes):
     seen, expected = set(), {}
     for i, text in sorted(texts.items()):
         data = (text or "").encode()
@@ -65,7 +66,7 @@ def test_repeated_passages_equal_a_scan_of_all_strings(docs, texts):
             seen.add(data[k:k + 100])
         expected[i] = (int(gone.sum()), int((np.diff(np.append(0, gone)) == 1).sum()) if len(data) else 0,
                        bytes(np.frombuffer(data, np.uint8)[~gone]))
-    assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()} == expected
+    assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs, group_bytes=group_bytes).collect()} == expected
 
 
 def test_repeated_passages_of_odd_rows(spark, texts):
