@@ -1,4 +1,4 @@
-"""The jobs of this package over a folder of tables: ``documents``, ``labels`` and ``benchmark``.
+"""The jobs of this package over a folder of tables: ``documents``, ``labels``, ``benchmark`` and ``pages``.
 
 Each takes (spark, folder) and returns its whole result. Tokenizer files come from the folder that the
 environment variable TOKENIZER_DIR names.
@@ -19,6 +19,7 @@ from bookmart.llm import (
     credentials,
     decontamination,
     fertility,
+    host_trust,
     near_duplicates,
     packing,
     pseudonyms,
@@ -30,6 +31,15 @@ from bookmart.llm import (
 # Names the pseudonym key; deployments pass their own secret.
 PSEUDONYM_KEY = "catalogue-2024"
 
+# Which addresses to allow and block; a rule covers a host, its subdomains and all paths that begin like it.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package's code to the executors, which need not have it installed."""
@@ -127,3 +137,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with how much of it repeats earlier passages, and a digest of what is left."""
     return repeats.remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page with its host, path, the address rule that fits and the verdict of that rule or of its host."""
+    return host_trust.judge_pages(_table(spark, folder, "pages"), URL_RULES)
