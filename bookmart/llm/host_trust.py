@@ -8,10 +8,12 @@ per pair of hosts, and every host is also tied to the domain it belongs to.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookmart.session import checkpoint_root
+from bookmart.session import new_workspace
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -22,6 +24,8 @@ DAMPING = 0.7
 TOLERANCE = 0.01  # trust and distrust are exact to this share of a host whose pages are all ruled alike
 THRESHOLD = 0.5  # a host is blocked if its distrust exceeds its trust by that much
 EDGES_PER_SLICE = 100_000  # a host with more edges is spread over several keys
+ROWS_PER_TASK = 1_000_000  # of the host graph, whose rows are short
+ROUNDS_PER_TABLE = 5  # after so many rounds the scores are written, so that a lost executor costs no more than that
 HOT_HOSTS = 1000  # a host with more than this fraction of all pages is joined by broadcast: at most so many exist
 
 
@@ -29,6 +33,14 @@ def _lower(host: Column) -> Column:
     return F.translate(host, UPPER, LOWER)
 
 
+def _stored(rows: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The rows, written once and read again by as many tasks."""
+    folder = new_workspace(rows.sparkSession, "hosts")
+    (rows.coalesce(tasks) if tasks else rows).write.parquet(folder)
+    found = rows.sparkSession.read.parquet(folder)
+    return found.coalesce(tasks) if tasks else found
+
+
 def _host(url: str) -> Column:
     return F.coalesce(_lower(F.regexp_extract(url, ADDRESS, 1)), F.lit(""))
 
@@ -63,7 +75,10 @@ def host_edges(pages: DataFrame, hosts: DataFrame, url: str = "url", html: str =
 
 
 def _steps(edges: DataFrame) -> DataFrame:
-    """(host, slice, slices, to, trust, distrust): the share of each score that moves along an edge, from either end."""
+    """(host, slice, to, slices, trust, distrust): the share of each score that moves along an edge, from either end.
+
+    The edges of a host are dealt over slices of bounded size; ``slices`` tells how many its target has.
+    """
     sent = edges.groupBy("source").agg(F.sum("weight").alias("sent"))
     received = edges.groupBy("target").agg(F.sum("weight").alias("received"))
     edges = edges.join(sent, "source").join(received, "target")
@@ -73,7 +88,9 @@ def _steps(edges: DataFrame) -> DataFrame:
         F.struct(F.col("target").alias("host"), F.col("source").alias("to"), nothing.alias("trust"), (F.col("weight") / F.col("received")).alias("distrust"))))
     moves = edges.select(moves.alias("move")).select("move.*").groupBy("host", "to").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
     slices = moves.groupBy("host").agg(F.ceil(F.count("*") / EDGES_PER_SLICE).cast("int").alias("slices"))
-    return moves.join(slices, "host").withColumn("slice", F.pmod(F.xxhash64("to"), F.col("slices")).cast("int"))
+    own = slices.withColumnRenamed("slices", "own")
+    return moves.join(own, "host").join(slices.withColumnRenamed("host", "to"), "to").select(
+        "host", F.pmod(F.xxhash64("to"), F.col("own")).cast("int").alias("slice"), "to", "slices", "trust", "distrust")
 
 
 def spread(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
@@ -82,20 +99,20 @@ def spread(seeds: DataFrame, edges: DataFrame, damping: float = DAMPING, toleran
     ``seeds`` has the same columns, with shares from 0 to 1. What a seed passes on shrinks by ``damping`` per edge, so
     after log(tolerance) / log(damping) rounds the rest is below the tolerance. A host alone keeps its own shares.
     """
-    checkpoint_root(seeds.sparkSession)
-    steps = _steps(edges).checkpoint()
-    slices = steps.select("host", "slices").distinct()
-    # Each round moves only what arrived in the round before; the sum over rounds is the rank.
-    moving = total = seeds.where("trust > 0 or distrust > 0").checkpoint()
-    left = 1.0
-    while left > tolerance and not moving.isEmpty():
-        sliced = moving.join(slices, "host").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        moving = steps.join(sliced.select("host", "slice", F.col("trust").alias("t"), F.col("distrust").alias("d")), ["host", "slice"]).groupBy(
-            F.col("to").alias("host")).agg((damping * F.sum(F.col("trust") * F.col("t"))).alias("trust"),
-                                           (damping * F.sum(F.col("distrust") * F.col("d"))).alias("distrust")).checkpoint()
-        total = total.union(moving)
-        left *= damping
-    return total.groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+    tasks = 1 + edges.count() // ROWS_PER_TASK
+    steps = _stored(_steps(edges), tasks)
+    slices = steps.select(F.col("to").alias("host"), "slices").distinct()
+    seeds = _stored(seeds.where("trust > 0 or distrust > 0").join(slices, "host", "left").select(
+        "host", F.coalesce("slices", F.lit(1)).alias("slices"), "trust", "distrust"), tasks)
+    scores = seeds
+    for number in range(1, 1 + math.ceil(math.log(tolerance) / math.log(damping))):
+        sliced = scores.select("host", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("trust").alias("t"), F.col("distrust").alias("d"))
+        moved = steps.join(sliced, ["host", "slice"]).select(
+            F.col("to").alias("host"), "slices", (damping * F.col("trust") * F.col("t")).alias("trust"), (damping * F.col("distrust") * F.col("d")).alias("distrust"))
+        scores = seeds.union(moved).groupBy("host", "slices").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")).coalesce(tasks)
+        if number % ROUNDS_PER_TABLE == 0:
+            scores = _stored(scores, tasks)
+    return scores.drop("slices")
 
 
 def judge_pages(pages: DataFrame, rules: dict[str, str], url: str = "url", html: str = "html", threshold: float = THRESHOLD) -> DataFrame:
@@ -108,18 +125,18 @@ def judge_pages(pages: DataFrame, rules: dict[str, str], url: str = "url", html:
     A null url, or one without ``://``, has an empty host and path and is allowed. Pages without html count without
     links. Repeated rows each get a result; an empty table gives an empty one. Only the three columns named are read.
     """
-    checkpoint_root(pages.sparkSession)
     pages = pages.select("page_id", F.col(url).alias("url"), F.col(html).alias("html"))
     path = F.coalesce(F.regexp_extract("url", ADDRESS, 2), F.lit(""))
     placed = pages.select("page_id", _host("url").alias("host"), path.alias("path"))
     placed = placed.withColumn("rule", match_rule(rules, F.col("host"), F.col("path")))
     verdict = _verdict(rules, F.col("rule"))
-    hosts = placed.groupBy("host").agg(F.count("*").alias("pages"), F.avg((F.coalesce(verdict, F.lit("")) == "allow").cast("double")).alias("trust"),
-                                       F.avg((F.coalesce(verdict, F.lit("")) == "block").cast("double")).alias("distrust")).checkpoint()
-    scores = spread(hosts.select("host", "trust", "distrust"), host_edges(pages, hosts))
-    blocked = hosts.select("host", "pages").join(scores, "host").where(F.col("distrust") - F.col("trust") >= threshold).select("host", "pages").checkpoint()
-    many = hosts.agg(F.sum("pages") / HOT_HOSTS).scalar()
-    busy = hosts.where(F.col("pages") > many).select("host", F.lit(True).alias("busy"))
+    hosts = _stored(placed.groupBy("host").agg(F.count("*").alias("pages"), F.avg((F.coalesce(verdict, F.lit("")) == "allow").cast("double")).alias("trust"),
+                                               F.avg((F.coalesce(verdict, F.lit("")) == "block").cast("double")).alias("distrust")))
+    total, rows = hosts.agg(F.sum("pages"), F.count("*")).first()
+    hosts = hosts.coalesce(1 + rows // ROWS_PER_TASK)
+    scores = spread(hosts.select("host", "trust", "distrust"), _stored(host_edges(pages, hosts)))
+    blocked = _stored(hosts.select("host", "pages").join(scores, "host").where(F.col("distrust") - F.col("trust") >= threshold).select("host"), 1 + rows // ROWS_PER_TASK)
+    busy = hosts.where(F.col("pages") > (total or 0) / HOT_HOSTS).select("host", F.lit(True).alias("busy"))
     placed = placed.join(F.broadcast(busy), "host", "left")
     bad = blocked.select("host", F.lit("block").alias("by_host"))
     judged = placed.where("busy").join(F.broadcast(bad.join(busy, "host", "left_semi")), "host", "left").unionByName(
