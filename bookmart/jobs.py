@@ -15,13 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookmart.operators import audit, enrichment, reports, search
+from bookmart.operators import audit, cube, enrichment, history, identities, reports, search
 from bookmart.operators import text as text_ops
 from bookmart.operators.incremental import incr_slice
-from bookmart.plans import build, loads
+from bookmart.plans import build, corrections, loads
 from bookmart.plans import enrich as enrich_plan
 from bookmart.plans import search_service as search_plan
-from bookmart.schemas import BRONZE_COLUMNS, SILVER_TABLES
+from bookmart.schemas import BRONZE_COLUMNS, GOLD_TABLES, SILVER_TABLES
 from bookmart.session import new_workspace, tune
 from bookmart.sources import landing, staged_csv
 from bookmart.sources.store import Warehouse
@@ -302,6 +302,54 @@ def check_new_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.check_members(_inc(spark, data_dir, "gold_decade_summary"), "decade", ["2020s"])
 
 
+def book_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every book: the catalogue's, then one per drop that changed its details."""
+    wh = _fresh(spark, "history")
+    corrections.start_history(wh, table(spark, data_dir, "book_records"))
+    corrections.record_drops(wh, table(spark, data_dir, "staged_lines"))
+    return wh.read("book_history").select(*history.HISTORY_COLUMNS)
+
+
+def correction_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold members after drops have corrected known books and added new ones."""
+    wh, labels = _fresh(spark, "corrections"), table(spark, data_dir, "language_labels")
+    corrections.start_history(wh, table(spark, data_dir, "book_records"))
+    loads.build_base(wh, history.current_books(wh.read("book_history")), labels)
+    corrections.correction_load(wh, table(spark, data_dir, "staged_lines"), labels)
+    return _members(wh)
+
+
+def file_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold members after an incremental load whose repeated uploads were withdrawn again."""
+    wh, labels, lines = _fresh(spark, "withdrawal"), table(spark, data_dir, "language_labels"), table(spark, data_dir, "staged_lines")
+    loads.build_base(wh, table(spark, data_dir, "book_records"), labels)
+    loads.incremental_load(wh, lines, labels, INCREMENT_ID)
+    corrections.withdraw_files(wh, lines, corrections.surplus_copies(lines), labels)
+    return _members(wh)
+
+
+def _members(wh: Warehouse) -> DataFrame:
+    return audit.gold_members({t: wh.read(t) for t in GOLD_TABLES}).select("table_name", "member", "total_books", "avg_rating")
+
+
+def rebuild_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold members that differ between the incrementally kept warehouse and one rebuilt from all of its bronze."""
+    kept, rebuilt = incremented_warehouse(spark, data_dir), _fresh(spark, "rebuilt")
+    loads.build_base(rebuilt, kept.read("raw_books"), table(spark, data_dir, "language_labels"))
+    return audit.gold_differences(*({t: wh.read(t) for t in GOLD_TABLES} for wh in (kept, rebuilt)))
+
+
+def author_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors with their spellings merged; the mapping from spelling to author is stored."""
+    wh, records = _fresh(spark, "identities"), table(spark, data_dir, "book_records")
+    return identities.author_identities(records, wh.replace("author_spellings", identities.author_spellings(records)))
+
+
+def analyst_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored cube of book counts and mean ratings by language, decade and author."""
+    return _fresh(spark, "cube").replace("analyst_cube", cube.analyst_cube(build.read_silver(base_warehouse(spark, data_dir))))
+
+
 # -- enrichment -----------------------------------------------------------------
 
 def text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

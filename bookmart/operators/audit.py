@@ -86,3 +86,33 @@ def key_integrity(silver: dict[str, DataFrame]) -> DataFrame:
         orphans = child.join(parent, key, "left_anti").agg(F.count(F.lit(1)).cast("long").alias("violations"))
         parts.append(orphans.select(F.lit(f"fk:{table}.{key}").alias("check_name"), "violations"))
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def gold_members(gold: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, member, total_books, avg_rating, details) per row of the four gold tables.
+
+    ``details`` is the whole row as JSON but for surrogate keys, which differ between equal warehouses.
+    """
+    names = {"gold_author_performance": F.col("author_name"), "gold_language_summary": F.col("language_code"),
+             "gold_publication_trends": F.col("publication_year").cast("string"), "gold_decade_summary": F.concat_ws(" ", "decade", "century")}
+
+    def members(table: str) -> DataFrame:
+        rows = gold[table]
+        values = [c for c in rows.columns if not c.endswith("_key")]
+        return rows.select(F.lit(table).alias("table_name"), names[table].alias("member"), "total_books", "avg_rating", F.to_json(F.struct(*values)).alias("details"))
+
+    return reduce(DataFrame.unionByName, [members(t) for t in names])
+
+
+def gold_differences(kept: dict[str, DataFrame], rebuilt: dict[str, DataFrame]) -> DataFrame:
+    """Members of two sets of gold tables that are not the same in both, with each side's book count and mean rating.
+
+    A member is 'missing' if only the rebuilt tables have it, 'extra' if only the kept ones have it, else 'changed'.
+    """
+    def side(gold: dict[str, DataFrame], name: str) -> DataFrame:
+        return gold_members(gold).select("table_name", "member", F.struct("details", "total_books", "avg_rating").alias(name))
+
+    both = side(kept, "kept").join(side(rebuilt, "rebuilt"), ["table_name", "member"], "full").where("not (kept.details <=> rebuilt.details)")
+    difference = F.when(F.col("kept").isNull(), "missing").when(F.col("rebuilt").isNull(), "extra").otherwise("changed")
+    return both.select("table_name", "member", difference.alias("difference"), F.col("kept.total_books").alias("kept_books"), F.col("rebuilt.total_books").alias("rebuilt_books"),
+                       F.col("kept.avg_rating").alias("kept_avg_rating"), F.col("rebuilt.avg_rating").alias("rebuilt_avg_rating"))

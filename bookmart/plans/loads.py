@@ -17,6 +17,7 @@ from bookmart.operators.audit import row_counts, snapshot
 from bookmart.plans.build import gold_refresh, silver_build
 from bookmart.schemas import ALL_TABLES, BRONZE_COLUMNS, NEW_ID_THRESHOLD, RAW_TABLE
 from bookmart.sources import staged_csv
+from bookmart.sources.landing import read_landing_lines
 from bookmart.sources.store import Warehouse
 
 WATCHED_TABLES = [
@@ -184,6 +185,23 @@ def incremental_load(wh: Warehouse, lines: DataFrame, labels: DataFrame, load_id
     return row_counts({t: wh.read(t) for t in ALL_TABLES})
 
 
+def load_path(wh: Warehouse, path: str, labels: DataFrame) -> DataFrame:
+    """Load one CSV file, or every file below a folder, and rebuild gold; counts of all eleven tables.
+
+    The first call fills an empty warehouse and remembers its folder. Later calls add new files as an incremental
+    load does. A file is known by its path below that first folder: equal names in two subfolders are two files, and
+    a path loaded before adds nothing.
+    """
+    noted = f"{wh.root}/_jobs/landing_root"
+    root = wh.fs.read_text(noted)
+    first = root is None or not wh.exists("gold_decade_summary")
+    if first:
+        root = path
+        wh.fs.write_text(noted, root)
+    lines = read_landing_lines(wh.spark, path, root=root)
+    return full_load(wh, lines, labels) if first else incremental_load(wh, lines, labels)
+
+
 def load_growth(wh: Warehouse, load_id: str = "increment") -> DataFrame:
     """Rows each table gained in a load, from the counts before any change and after the rebuild."""
     counts = wh.read("load_counts", "audit").where(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookmart.schemas import BRONZE_HEADER
@@ -44,8 +44,22 @@ def landing_header_check(lines: DataFrame, expected: str = BRONZE_HEADER) -> Dat
     )
 
 
-def read_landing_lines(spark: SparkSession, path: str, stage: str | None = None) -> DataFrame:
-    """Read the CSV files of a landing folder as (file_name, line_no, line, stage, modified_at).
+def _relative_path(spark: SparkSession, root: str) -> Column:
+    """The path of the file a row comes from, below a folder; names are as stored, not URL-encoded."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    qualified = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    # Only the path part counts: the same file system can be written in several ways.
+    full = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", r"^[a-zA-Z0-9+.-]+:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    full = F.regexp_replace(full, "^/+", "/")
+    return F.when(full.startswith(qualified), full.substr(F.lit(len(qualified) + 1), F.length(full))).otherwise(full)
+
+
+def read_landing_lines(spark: SparkSession, path: str, stage: str | None = None, root: str | None = None) -> DataFrame:
+    """Read a CSV file, or the files of a landing folder, as (file_name, line_no, line, stage, modified_at).
+
+    With ``root`` subfolders are read too, and ``file_name`` is a file's path below that folder, so files of equal
+    names in two subfolders stay apart; a file elsewhere goes by its whole path. Without it, only the folder's own
+    files are read, by their bare names.
 
     The text source splits large files across tasks. Line numbers come from
     each split's start offset and the line's position in the split: a count
@@ -55,8 +69,9 @@ def read_landing_lines(spark: SparkSession, path: str, stage: str | None = None)
     byte-order mark at the start of a file, so header checks of lines read
     this way report no mark.
     """
-    raw = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
+    name = F.col("_metadata.file_name") if root is None else _relative_path(spark, root)
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", root is not None).text(path).select(
+        name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.monotonically_increasing_id().alias("_mid"),
