@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookmart.operators import audit, cube, enrichment, history, identities, reports, search
+from bookmart.operators import abstracts, audit, cube, enrichment, history, identities, meaning, reports, search
 from bookmart.operators import text as text_ops
 from bookmart.operators.incremental import incr_slice
 from bookmart.plans import build, corrections, loads
@@ -452,6 +452,18 @@ def search_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_plan.refresh_index(wh, accepted.select(*BRONZE_COLUMNS), "staged").term_stats
 
 
+def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid search request answered by meaning: the entries closest to its query, up to its limit."""
+    vectors = table(spark, data_dir, "word_vectors")
+    requests = search.parse_requests(table(spark, data_dir, "search_requests")).where("valid").select("request_id", "query", "limit")
+    index = meaning.build_vector_index(table(spark, data_dir, "book_records"), vectors)
+    return requests.join(meaning.search_by_meaning(index, requests, vectors), "query").where("rank <= limit").drop("query", "limit")
+
+
+def abstractive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct description with a short summary in the model's own words."""
+    return abstracts.abstractive_summaries(*(table(spark, data_dir, t) for t in ("book_records", "summary_bigrams", "summary_cues")))
+
 
 # -- networks, sketches and learned models ---------------------------------------
 
