@@ -104,11 +104,13 @@ def csv_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staged_csv.csv_rejects(table(spark, data_dir, "staged_lines"))
+    """The stored quarantine table of one tolerant read."""
+    return _fresh(spark, "quarantine").replace("csv_rejects", staged_csv.csv_rejects(table(spark, data_dir, "staged_lines")), "audit")
 
 
 def load_file_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staged_csv.load_file_results(table(spark, data_dir, "staged_lines"))
+    """The stored outcome of each file of one tolerant read."""
+    return _fresh(spark, "file-results").replace("load_file_results", staged_csv.load_file_results(table(spark, data_dir, "staged_lines")), "audit")
 
 
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,18 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from bookmart.operators.enrichment import Enricher, add_enrichment_columns
+from bookmart.operators.enrichment import Enricher, add_enrichment_columns, enrichment_coverage
 from bookmart.schemas import RAW_TABLE
 from bookmart.sources.store import Warehouse
 
 
+def _store(wh: Warehouse, enriched: DataFrame) -> DataFrame:
+    """Write the new bronze, then how much of it has both values; returns the stored bronze."""
+    stored = wh.replace(RAW_TABLE, enriched)
+    wh.replace("enrichment_coverage", enrichment_coverage(stored), "audit")
+    return stored
+
+
 def enrichment_job(wh: Warehouse, lexicon: DataFrame, stop_terms: DataFrame) -> DataFrame:
     """Add the two columns if missing and set them on every described row; returns the new bronze."""
-    bronze = add_enrichment_columns(wh.read(RAW_TABLE))
-    return wh.replace(RAW_TABLE, Enricher(lexicon, stop_terms).enrich(bronze))
+    return _store(wh, Enricher(lexicon, stop_terms).enrich(add_enrichment_columns(wh.read(RAW_TABLE))))
 
 
 def fill_missing(wh: Warehouse, lexicon: DataFrame, stop_terms: DataFrame) -> DataFrame:
     """Enrich only described rows whose values are still NULL, then rewrite bronze."""
-    bronze = add_enrichment_columns(wh.read(RAW_TABLE))
-    return wh.replace(RAW_TABLE, Enricher(lexicon, stop_terms).fill_missing(bronze))
+    return _store(wh, Enricher(lexicon, stop_terms).fill_missing(add_enrichment_columns(wh.read(RAW_TABLE))))

@@ -40,8 +40,12 @@ INCREMENT_STEPS = [
     "fact_book_ratings",
     "gold_refresh",
     "after_snapshot",
+    "spot_checks",
 ]
 
+# Members that a load of recent drops should bring into gold.
+EXPECTED_YEARS, EXPECTED_DECADE = [2023, 2024], "2020s"
+
 
 def bronze_shape(df: DataFrame, columns: list[str]) -> DataFrame:
     """Project accepted records to the stored bronze columns; extra ones start NULL."""
@@ -102,6 +106,18 @@ def build_base(wh: Warehouse, book_records: DataFrame, labels: DataFrame,
     gold_refresh(wh)
 
 
+def spot_checks(wh: Warehouse, new_authors: str) -> DataFrame:
+    """(check_name, expected, found): how many new authors, recent years and recent decades gold should and does have."""
+    names = wh.read_segment("dim_author", new_authors).select("author_name")
+    authors = names.join(wh.read("gold_author_performance").select("author_name", F.lit(1).alias("known")), "author_name", "left")
+    years = wh.read("gold_publication_trends").where(F.col("publication_year").isin(EXPECTED_YEARS))
+    decades = wh.read("gold_decade_summary").where(F.col("decade") == EXPECTED_DECADE).select("decade").distinct()
+    checks = [authors.agg(F.lit("new_authors").alias("check_name"), F.count("*").alias("expected"), F.count("known").alias("found")),
+              years.agg(F.lit("years").alias("check_name"), F.lit(len(EXPECTED_YEARS)).cast("long").alias("expected"), F.count("*").alias("found")),
+              decades.agg(F.lit("decade").alias("check_name"), F.lit(1).cast("long").alias("expected"), F.count("*").alias("found"))]
+    return checks[0].unionByName(checks[1]).unionByName(checks[2])
+
+
 def next_load(wh: Warehouse) -> str:
     """The id of the first load without its final counts: increment, increment-2, ..."""
     number, load_id = 1, "increment"
@@ -154,6 +170,8 @@ def incremental_load(wh: Warehouse, lines: DataFrame, labels: DataFrame, load_id
 
     def insert(table: str, rows_fn):
         def go():
+            if seg(table) in wh.segments(table):
+                return  # written in full by a run that stopped before its log entry; later steps may hold its keys
             wh.append(table, rows_fn(lambda t: wh.read(t, exclude_segment=seg(table) if t == table else None)),
                       seg(table))
         return go
@@ -175,6 +193,7 @@ def incremental_load(wh: Warehouse, lines: DataFrame, labels: DataFrame, load_id
         "gold_refresh": lambda: gold_refresh(wh),
         "after_snapshot": lambda: wh.append(
             "load_snapshots", snapshot("AFTER LOAD", {t: wh.read(t) for t in WATCHED_TABLES}).withColumn("load_id", F.lit(load_id)), seg("after"), "audit"),
+        "spot_checks": lambda: wh.append("spot_checks", spot_checks(wh, seg("dim_author")), seg("checks"), "audit"),
     }
     for step in INCREMENT_STEPS:
         if run(step, steps[step]):

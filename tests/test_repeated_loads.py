@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from conftest import lines_frame
 
 from bookmart.operators.search import build_index
@@ -25,6 +26,28 @@ def test_later_drops_load_with_default_arguments(spark, warehouse):
         assert counts[loads.RAW_TABLE] == counts["dim_book"] == counts["fact_book_ratings"] == rows
 
 
+def test_a_written_step_keeps_its_keys_and_checks_are_stored(spark, warehouse):
+    labels = spark.createDataFrame([("eng", "English")], "language_code string, language_name string")
+    loads.full_load(warehouse, lines_frame(spark, {"base.csv": drop(1)}), labels)
+    lines = lines_frame(spark, {"new.csv": drop(5_000_000_001).replace("Ann Author", "Bo New")})
+    marked = warehouse.mark_step
+
+    def stop(job: str, step: str) -> None:
+        if step == "dim_author":
+            raise InterruptedError  # written, but not logged
+        marked(job, step)
+
+    warehouse.mark_step = stop
+    with pytest.raises(InterruptedError):
+        loads.incremental_load(warehouse, lines, labels)
+    warehouse.mark_step = marked
+    part = warehouse.table_dir("dim_author") + "/v0000000001/increment-dim_author"
+    written = warehouse.fs.list_names(part)
+    loads.incremental_load(warehouse, lines, labels)
+    assert warehouse.fs.list_names(part) == written
+    assert sorted(map(tuple, warehouse.read("spot_checks", "audit").collect())) == [("decade", 1, 1), ("new_authors", 1, 1), ("years", 2, 0)]
+
+
 def test_repeated_refresh_keeps_the_index(spark, warehouse):
     base, added = (csv_ingest(lines_frame(spark, {"a.csv": drop(n, title=t)})) for n, t in ((1, "First"), (2, "Second")))
     warehouse.create_layers()
