@@ -9,6 +9,7 @@ then finds its place from its rank among the tails of its length.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -23,6 +24,7 @@ from bookmart.session import checkpoint_root
 # How byte-level BPE vocabularies of this kind split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 0
+LONG_SPACE = 10_000  # the faster encoder fails on much longer runs of white space; texts with one take the other
 PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
 RANK_GROUP = 50_000  # pieces ranked together in one task, about
 
@@ -34,7 +36,9 @@ class Encoder:
 
     def __init__(self, definition: bytes):
         import tiktoken
+        import tokenizers
 
+        self.exact = tokenizers.Tokenizer.from_str(definition.decode())
         model = json.loads(definition)
         # Printable bytes stand for themselves in the file, the others for code points from 256 up.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -53,6 +57,8 @@ class Encoder:
 
     def __call__(self, text: str) -> np.ndarray:
         """The ids of a text, then the end id."""
+        if len(text) > LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+            return np.append(self.exact.encode(text, add_special_tokens=False).ids, END_ID).astype("<u4")
         return np.append(self.encoding.encode_to_numpy(text, allowed_special="all"), END_ID).astype("<u4")
 
 
