@@ -36,7 +36,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,128}(?![A-Za-z0-9+/_=-])")
 IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?"""
                         r"""([A-Za-z0-9@._-]{3,})""", re.IGNORECASE | re.ASCII)
-ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+|\b[a-z0-9-]+(?:\.[a-z0-9-]+)+:\d{2,5}\b""")
+ENDPOINT = re.compile(r"""\b[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+"""
+                      r"""|\b[a-z0-9-]{1,63}(?:\.[a-z0-9-]{1,63}){1,126}:\d{2,5}\b""")  # no host name has longer or more parts
 PARAGRAPH = re.compile(r"\n\s*\n")
 
 _HEX_BYTE = np.isin(np.arange(256), list(b"0123456789abcdef"))
@@ -93,10 +94,17 @@ def _looks_random(value: str) -> bool:
 def linked_spans(text: str, strong: list[tuple[int, int, str]], reach: int) -> list[tuple[int, int, str]]:
     """Weak parts with a complementary part in their scope."""
     breaks = [m.start() for m in PARAGRAPH.finditer(text)]
-    taken = [(a, b) for a, b, _ in strong]
+    starts, ends = [], []  # of the stretches that strong spans cover, apart from each other
+    for a, b, _ in sorted(strong):
+        if ends and a < ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
 
     def free(a: int, b: int) -> bool:
-        return not any(a < d and c < b for c, d in taken)
+        before = bisect_left(starts, b)
+        return not before or ends[before - 1] <= a
 
     parts = [(a, b, "id" if kind == "access" else "secret", "") for a, b, kind in strong]
     for pattern, role, kind in ((RANDOM, "secret", "linked_secret"), (IDENTIFIER, "id", "linked_id"),
