@@ -20,11 +20,14 @@ PHONE = r"(?:\+\d{1,3} )?\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\w.-])(?:\+\d{1,3}[ -
 IDENTITY = r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]|\.\d)"
-# A run of digit groups that may hold card numbers, an expiry date or a code; it ends before a value of another kind.
-CARD = rf"(?<![\w.-])\d(?:(?:[ -](?!(?:{DATE})|(?:{PHONE})|(?:{IDENTITY})))?\d){{12,400}}(?![\w-]|\.\d)"
+# A run of digit groups that may hold card numbers, an expiry date or a code; it ends before a value of another kind and
+# before a group that is part of a word or decimal number. Runs and domains of any length are matched without going back.
+GROUP = r"\d++(?!\w|\.\d|-(?!\d))"
+CARD = rf"(?<![\w.-])(?=\d(?:[ -]?\d){{12}}){GROUP}(?:[ -](?!(?:{DATE})|(?:{PHONE})|(?:{IDENTITY})){GROUP})*+"
 # The usual groupings of one card number, the most common first.
 CARD_FORMS = (r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}", r"\d{4}([ -])\d{6}\1\d{4,5}", r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}\1\d{3}", r"\d{13,19}")
-EMAIL = r"(?<![\w.+-])[A-Za-z0-9][\w.+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+LONGEST_CARD, STRETCH = 23, 200  # characters of one card number, and of a run that are read at a time
+EMAIL = r"(?<![\w.+-])[A-Za-z0-9][\w.+-]{0,63}@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ANY = "|".join(f"(?:{p})" for p in (EMAIL, DATE, PHONE, IDENTITY, CARD, ADDRESS))
 
 
@@ -112,17 +115,26 @@ def replace_cards(run: Column, key: str) -> Column:
         body = permute_digits(_digits(card).substr(F.lit(1), F.length(_digits(card)) - 1), key, "card")
         return F.aggregate(F.array(body), F.lit(""), lambda _, b: refill(card, F.concat(b, check_digit(b))))
 
-    def step(s: Column, i: Column) -> Column:
-        rest = run.substr(i, F.length(run))
+    def step(part: Column, s: Column, i: Column) -> Column:
+        rest = part.substr(i + 1, F.lit(LONGEST_CARD + 1))
         forms = F.array(*[F.regexp_extract(rest, f"^(?:{form})(?!\\d)", 0) for form in CARD_FORMS])
         cards = F.filter(forms, lambda c: (c != "") & F.call_function("luhn_check", _digits(c)))
-        other = F.struct((i + 1).alias("at"), F.concat(s["out"], run.substr(i, F.lit(1))).alias("out"))
+        other = F.struct((i + 1).alias("at"), F.concat(s["out"], part.substr(i + 1, F.lit(1))).alias("out"))
         found = F.transform(F.slice(cards, 1, 1), lambda c: F.struct((i + F.length(c)).alias("at"), F.concat(s["out"], renewed(c)).alias("out")))
-        opens = (i == 1) | run.substr(i - 1, F.lit(1)).rlike(r"\D")
+        opens = part.substr(i, F.lit(1)).rlike(r"\D")
         return F.when(i < s["at"], s).when(opens, F.coalesce(F.get(found, F.lit(0)), other)).otherwise(other)
 
-    start = F.struct(F.lit(1).alias("at"), F.lit("").alias("out"))
-    new = F.aggregate(F.sequence(F.lit(1), F.length(run)), start, step, lambda s: s["out"])
+    def stretch(s: Column, part: Column) -> Column:
+        """Go on in the next part, which starts one character early, from where the last card ended."""
+        size = F.least(F.length(part) - 1, F.lit(STRETCH))
+        start = F.struct((s["over"] + 1).alias("at"), F.lit("").alias("out"))
+        return F.aggregate(F.sequence(F.lit(1), size), start, lambda t, i: step(part, t, i), lambda t: F.struct(
+            F.greatest(t["at"] - 1 - size, F.lit(0)).alias("over"), F.concat(s["out"], t["out"]).alias("out")))
+
+    # Long runs are read in stretches, so that the time grows with their length and not with its square.
+    parts = F.transform(F.sequence(F.lit(0), F.length(run) - 1, F.lit(STRETCH)), lambda at: F.when(
+        at > 0, run.substr(at, F.lit(STRETCH + LONGEST_CARD + 2))).otherwise(F.concat(F.lit(" "), run.substr(F.lit(1), F.lit(STRETCH + LONGEST_CARD + 1)))))
+    new = F.aggregate(parts, F.struct(F.lit(0).alias("over"), F.lit("").alias("out")), stretch, lambda s: s["out"])
     # A card number may also be grouped in another way, if it stands alone.
     alone = (F.length(_digits(run)) <= 19) & F.call_function("luhn_check", _digits(run))
     return F.aggregate(F.array(new), F.lit(""), lambda _, n: F.when((n == run) & alone, renewed(run)).otherwise(n))
