@@ -184,9 +184,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, settings: Settings = Set
     for half in (0, 1):  # each half is described by the lexicon of the other
         rows = add_text_columns(sample.where(F.col("half") == half), "text", ["doc_id", "label"], "x array<double>",
                                 measured(lexicons[1 - half])).toPandas().sort_values("doc_id")
-        data.append((np.array(rows["x"].tolist()).reshape(len(rows), -1), rows["label"].to_numpy(float)))
-    width = max(x.shape[1] for x, _ in data) or 13
-    data = [(x.reshape(-1, width), y) for x, y in data]
+        data.append((rows["x"].tolist(), rows["label"].to_numpy(float)))
+    width = max((len(x) for rows, _ in data for x in rows), default=1)
+    data = [(np.array(x, float).reshape(-1, width), y) for x, y in data]
     held_out = [BoostedTrees().fit(*data[1 - i]).margin(data[i][0]) for i in (0, 1)]
     calibration = Isotonic(np.concatenate(held_out), np.concatenate([y for _, y in data]))
     trees = BoostedTrees().fit(np.concatenate([x for x, _ in data]), np.concatenate([y for _, y in data]))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from bookmart.llm import context_mixing, credentials, decontamination, fertility, near_duplicates, packing, pseudonyms, repeats
+from bookmart.llm import context_mixing, credentials, decontamination, fertility, near_duplicates, packing, pseudonyms, repeats, toxicity
 from bookmart.llm.cutting_stock import solve
 from bookmart.llm.run_index import RunIndex
 
@@ -183,6 +184,46 @@ def test_personal_data_next_to_other_numbers_is_replaced(spark):
     assert out[10].replace(" ", "") == new_card.replace(" ", "")
 
 
+def test_long_runs_of_numbers_and_long_domains(spark):
+    cards = ["4111 1111 1111 1111", "378282246310005", "5555-5555-5555-4444"]  # made up, like the address
+    many = "12 " + " ".join(cards[i % 3] for i in range(60))
+    texts = ["4111 1111 1111 1111", "378282246310005", "5555-5555-5555-4444", many, many + "x", "a.b@x" + ".y" * 20_000, "7 " * 20_000 + cards[0]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = [r.text for r in pseudonyms.pseudonymize(docs, "key").orderBy("doc_id").collect()]
+    new = many
+    for old, renewed in zip(cards, out[:3], strict=True):
+        assert old != renewed
+        new = new.replace(old, renewed)
+    assert out[3] == new
+    assert out[4].startswith(new[:1000])
+    assert out[5].endswith("@x" + ".y" * 20_000) and not out[5].startswith("a.b@")
+    assert out[6].endswith(out[0])
+
+
+def test_long_white_space_and_hyphens_do_not_stop_a_job(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = {1: " " * 1_000_000 + "x", 2: "a\n\n" + "\n" * 300_000, 3: " " * 9_999 + "x"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = packing.pack_documents(docs, path, keep=["doc_id"], with_ids=True).collect()
+    for i, text in texts.items():
+        ids = [t for p in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start) for t in p.ids]
+        assert ids == [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 0]
+    started = time.time()
+    assert credentials.find_spans("a1-" * 200_000 + " a.b-c.invalid:80 q8Zr2LmX0vTn4KcY7bWd1HsJ", 200)[0]["kind"] == "linked_endpoint"
+    assert credentials.find_spans("password=abcdef " * 20_000 + "q8Zr2LmX0vTn4KcY7bWd1HsJ " * 20_000, 200)
+    assert time.time() - started < 60
+
+
+def test_toxicity_without_labels_scores_every_text(spark, docs, texts):
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    model = toxicity.fit(docs, labels, "toxic")
+    assert {r.doc_id for r in toxicity.score_toxicity(docs, model, keep=["doc_id"]).where("score between 0 and 1").collect()} == set(texts)
+    one_half = toxicity.fit(docs, spark.createDataFrame([(9, 1)], labels.schema), "toxic")
+    assert toxicity.score_toxicity(docs, one_half, keep=["doc_id"]).where("score between 0 and 1").count() == len(texts)
+
+
 def test_changed_benchmark_passage_is_found(spark, texts):
     item = texts[8].split(" ")[:30]
     leak = [w if k % 9 else "other" for k, w in enumerate(item)]
