@@ -3,7 +3,7 @@
 A text is predicted byte by byte and each byte bit by bit. Each predictor looks
 the bit up under a hash of the last few bytes of the text, whatever words they
 belong to; their opinions, as log-odds, are added with weights chosen by a gate
-(bit place and place in the word). After every few bytes the weights move
+(the bit's place in its byte). After every few bytes the weights move
 towards what would have predicted them better, so the model adapts to each text
 as it goes. A refinement table corrects the sum by what was observed at that
 value. The product over all bits is the probability of the text and its end.
@@ -26,12 +26,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookmart.llm.textblocks import IS_SPACE, Block, blocks
+from bookmart.llm.textblocks import LOWER, Block, blocks
 from bookmart.session import checkpoint_root
 
 ORDERS = (1, 2, 3, 4, 6)  # bytes of context
 BITS = 21  # of each predictor's table
-PLACES, LEVELS = 8, 33  # gates along a word; steps of the refinement table
+LEVELS = 33  # steps of the refinement table
 STEP, RATE = 32, 0.004  # bytes between two changes of a text's weights; how far they move
 FIRST_WEIGHT = 0.3
 END = 0xFF  # closes each text; no UTF-8 text holds this byte
@@ -42,7 +42,11 @@ COMMON_WORDS = 1_000_000  # words with at least this part of all tokens; there c
 _BYTES, _PLACE = np.arange(256)[:, None], np.arange(8)
 _BIT = (_BYTES >> (7 - _PLACE)) & 1
 # A slot is the context's hash, changed by a code for the bits of the byte that are already known.
-_KNOWN_BITS = np.random.default_rng(11).integers(0, 1 << BITS, 256)[(_BYTES | 256) >> (8 - _PLACE)]
+# The bits of a byte known before each of its bits. Those of one half byte differ in the last four bits of the slot only,
+# so that their counts lie side by side in memory.
+_KNOWN_BITS = np.where(_PLACE < 4, 0, np.random.default_rng(11).integers(1, 1 << BITS - 4, 16)[_BYTES >> 4] << 4) | (
+    1 << _PLACE % 4 | _BYTES >> (8 - _PLACE) & (1 << _PLACE % 4) - 1)
+_VALUED_BITS = _KNOWN_BITS << 1 | _BIT
 _BEFORE_TEXT = np.array([(1 << 64) - (1 << 8 * k) for k in range(8)] + [0], np.uint64)
 
 
@@ -52,24 +56,21 @@ class Stream:
     def __init__(self, block: Block):
         size = np.diff(block.offsets) + 1
         self.n, self.size = block.n, size
-        self.data = np.insert(block.data, block.offsets[1:], END)
+        self.data = np.insert(LOWER[block.data], block.offsets[1:], END)
         self.row = np.repeat(np.arange(block.n), size)
         at = np.arange(len(self.data))
         self.place = at - np.repeat(np.cumsum(size) - size, size)
         self.past = _BEFORE_TEXT[np.minimum(self.place, 8)]  # the last eight bytes as a number
         for k in range(1, 9):
             self.past[k:] |= self.data[:-k].astype(np.uint64) << np.uint64(8 * (k - 1))
-        opens = self.place == 0
-        opens[1:] |= IS_SPACE[self.data[:-1]]
-        self.gate = np.minimum(at - np.maximum.accumulate(np.where(opens, at, 0)), PLACES - 1)
 
-    def slots(self, chosen: slice | np.ndarray) -> Iterator[np.ndarray]:
-        """Per predictor, the slots (byte, bit) of the chosen bytes."""
-        past, known = self.past[chosen], _KNOWN_BITS[self.data[chosen]]
+    def slots(self, chosen: slice | np.ndarray, valued: bool = False) -> Iterator[np.ndarray]:
+        """Per predictor, the slots (byte, bit) of the chosen bytes; ``valued`` ones are twice as many, with the bit's own value last."""
+        past, known = self.past[chosen], (_VALUED_BITS if valued else _KNOWN_BITS)[self.data[chosen]]
         for k, order in enumerate(ORDERS):
             context = (past << np.uint64(64 - 8 * order)) ^ (past << np.uint64(64 - 8 * order)) >> np.uint64(29)
             context = (context * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS)
-            yield (context.astype(np.int64)[:, None] ^ known) + (k << BITS)
+            yield ((context.astype(np.int64) + (k << BITS)) << valued)[:, None] ^ known
 
 
 def _log_odds(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
@@ -84,8 +85,8 @@ class Mixer:
         zero, one = counts.astype(np.float32).reshape(-1, 2).T
         self.learning = weights is None
         self.opinions = np.stack([_log_odds(zero - 1, one), _log_odds(zero, one - 1)], 1).ravel() if self.learning else _log_odds(zero, one)
-        self.weights = np.full((PLACES, 8, len(ORDERS)), FIRST_WEIGHT, np.float32) if self.learning else weights.astype(np.float32)
-        self.refined = refined
+        self.weights = np.full((8, len(ORDERS)), FIRST_WEIGHT, np.float32) if self.learning else weights.astype(np.float32)
+        self.refined = None if refined is None else np.stack([1 - refined, refined]).astype(np.float32)
         self.hits, self.seen = np.zeros(8 * LEVELS), np.zeros(8 * LEVELS)
 
     def read(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -93,40 +94,40 @@ class Mixer:
         stream = Stream(block)
         weights = np.tile(self.weights, (stream.n, 1, 1))
         total = np.zeros(stream.n)
-        # All texts of the block advance together; within a step, bytes with the same weights stand together.
-        key = (stream.place // STEP * stream.n + stream.row) * PLACES + stream.gate
-        order = np.argsort(key, kind="stable")
-        key = key[order]
-        groups = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        owner, step = key[groups] % (stream.n * PLACES), key[groups] // (stream.n * PLACES)
-        steps = np.append(np.flatnonzero(np.append(True, step[1:] != step[:-1])), len(groups))
-        groups = np.append(groups, len(key))
+        # All texts of the block advance together, ``STEP`` bytes at a time; a text's last step may be cut short.
+        size = stream.size
+        count = -(-size // STEP)
+        owner = np.repeat(np.arange(stream.n), count)
+        number = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+        order = np.argsort(number, kind="stable")
+        owner, number = owner[order], number[order]
+        first = (np.cumsum(size) - size)[owner] + number * STEP
+        length = np.minimum(size[owner] - number * STEP, STEP)
+        steps = np.append(np.flatnonzero(np.append(True, number[1:] != number[:-1])), len(number))
         done = 0
         while done < len(steps) - 1:
             # As many whole steps as fit the window, but at least one.
-            last = max(done + 1, int(np.searchsorted(groups[steps], groups[steps[done]] + WINDOW, "right")) - 1)
-            lo, hi = groups[steps[done]], groups[steps[last]]
-            chosen = order[lo:hi]
-            bit = _BIT[stream.data[chosen]]
-            x = np.empty((hi - lo, 8, len(ORDERS)), np.float32)
-            for k, slots in enumerate(stream.slots(chosen)):
-                x[:, :, k] = self.opinions[2 * slots + bit if self.learning else slots]
-            z = np.empty((hi - lo, 8), np.float32)
+            last = max(done + 1, int(np.searchsorted(steps, steps[done] + WINDOW // STEP, "right")) - 1)
+            lo, hi = steps[done], steps[last]
+            inside = np.arange(STEP) < length[lo:hi, None]
+            chosen = np.where(inside, first[lo:hi, None] + np.arange(STEP), first[lo:hi, None]).ravel()
+            shape = (hi - lo, STEP, 8)
+            bit = _BIT[stream.data[chosen]].reshape(shape)
+            sign = np.where(inside[:, :, None], (2 * bit - 1).astype(np.float32), np.float32(0))
+            x = [self.opinions.take(slots).reshape(shape) for slots in stream.slots(chosen, valued=self.learning)]
+            z = np.empty(shape, np.float32)
             for a, b in zip(steps[done:last], steps[done + 1:last + 1], strict=True):
-                here = slice(groups[a] - lo, groups[b] - lo)
-                own = weights[owner[a:b]]
-                z[here] = np.einsum("ibk,ibk->ib", np.repeat(own, np.diff(groups[a:b + 1]), 0), x[here]).clip(-12, 12)
-                error = bit[here] - 1 / (1 + np.exp(-z[here]))
-                moves = np.add.reduceat(error[:, :, None].astype(np.float32) * x[here], groups[a:b] - groups[a], 0)
-                weights[owner[a:b]] = own + np.float32(RATE) * moves
-            level = _PLACE * LEVELS + np.rint((z + 12) * ((LEVELS - 1) / 24)).astype(np.int64)
-            p = 1 / (1 + np.exp(-z.astype(np.float64)))
+                here, own = slice(a - lo, b - lo), weights[owner[a:b]]
+                z[here] = sum(own[:, None, :, k] * x[k][here] for k in range(len(ORDERS))).clip(-12, 12)
+                error = sign[here] / (1 + np.exp(sign[here] * z[here]))
+                weights[owner[a:b]] = own + np.float32(RATE) * np.stack([(error * v[here]).sum(1) for v in x], 2)
+            level = _PLACE * LEVELS + np.rint((z + 12) * np.float32((LEVELS - 1) / 24)).astype(np.int32)
             if self.learning:
-                self.hits += np.bincount(level.ravel(), bit.ravel(), 8 * LEVELS)
-                self.seen += np.bincount(level.ravel(), minlength=8 * LEVELS)
+                self.hits += np.bincount(level[inside].ravel(), bit[inside].ravel(), 8 * LEVELS)
+                self.seen += np.bincount(level[inside].ravel(), minlength=8 * LEVELS)
             else:
-                p = (p + self.refined[level]) / 2
-            total += np.bincount(stream.row[chosen], np.log10(np.where(bit == 1, p, 1 - p)).sum(1), stream.n)
+                p = (1 / (1 + np.exp(-sign * z)) + self.refined[bit, level]) / 2
+                total += np.bincount(owner[lo:hi], np.where(inside, np.log10(p).sum(2), 0).sum(1, dtype=np.float64), stream.n)
             done = last
         return total, weights.reshape(stream.n, -1)
 
@@ -139,9 +140,8 @@ def _context_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             stream = Stream(block)
             for lo in range(0, len(stream.data), WINDOW):
                 window = slice(lo, lo + WINDOW)
-                bit = _BIT[stream.data[window]]
-                for slots in stream.slots(window):
-                    np.add.at(counts, (2 * slots + bit).ravel(), np.uint32(1))
+                for slots in stream.slots(window, valued=True):
+                    np.add.at(counts, slots.ravel(), np.uint32(1))
     yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int64()), pa.array([p.tobytes() for p in np.split(counts, PIECES)])],
                                      names=["piece", "counts"])
 
@@ -166,6 +166,12 @@ def _learn(shared) -> Callable:
     return run
 
 
+def _sum_weights(table: pa.Table) -> pa.Table:
+    """The sums over all tasks, each of which sends one row of a few kilobytes."""
+    sums = {c: np.sum([np.frombuffer(x.as_buffer()) for x in table.column(c)], 0).tobytes() for c in ("weights", "hits", "seen")}
+    return pa.table({**{c: pa.array([x]) for c, x in sums.items()}, "size": pa.array([sum(table.column("size").to_pylist())])})
+
+
 def train_mixer(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(counts, weights, refinement table) learned from every byte of all texts (one column)."""
     spark = texts.sparkSession
@@ -174,14 +180,14 @@ def train_mixer(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         "piece").applyInArrow(_sum_pieces, "piece long, counts binary").collect()
     counts = np.concatenate([np.frombuffer(r.counts, np.uint16) for r in sorted(rows)]) if rows else np.zeros(2 * len(ORDERS) << BITS, np.uint16)
     shared = spark.sparkContext.broadcast(counts)  # a fixed size
-    weights, hits, seen, size = np.zeros(PLACES * 8 * len(ORDERS)), np.zeros(8 * LEVELS), np.zeros(8 * LEVELS), 0
-    for r in texts.mapInArrow(_learn(shared), "weights binary, hits binary, seen binary, size long").toLocalIterator():
+    weights, hits, seen, size = np.zeros(8 * len(ORDERS)), np.zeros(8 * LEVELS), np.zeros(8 * LEVELS), 0
+    for r in texts.mapInArrow(_learn(shared), "weights binary, hits binary, seen binary, size long").groupBy().applyInArrow(_sum_weights, "weights binary, hits binary, seen binary, size long").collect():
         weights, size = weights + np.frombuffer(r.weights), size + r.size
         hits, seen = hits + np.frombuffer(r.hits), seen + np.frombuffer(r.seen)
     shared.unpersist()
     weights = weights / size if size else np.full(len(weights), FIRST_WEIGHT)
     plain = np.tile(1 / (1 + np.exp(-np.linspace(-12, 12, LEVELS))), 8)
-    return counts, weights.reshape(PLACES, 8, len(ORDERS)), (hits + plain) / (seen + 1)
+    return counts, weights.reshape(8, len(ORDERS)), (hits + plain) / (seen + 1)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
