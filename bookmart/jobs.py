@@ -409,10 +409,9 @@ def sentiment_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    words, negators = text_ops.prepare_lexicon(table(spark, data_dir, "sentiment_lexicon"))
     return enrichment.author_sentiment_summary(_read(spark, data_dir, "dim_author"),
                                                _read(spark, data_dir, "bridge_book_author"),
-                                               _read(spark, data_dir, "dim_book"), words, negators)
+                                               _read(spark, data_dir, "dim_book"), table(spark, data_dir, "sentiment_lexicon"))
 
 
 # -- search ---------------------------------------------------------------------

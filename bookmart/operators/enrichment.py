@@ -7,45 +7,32 @@ from pyspark.sql import functions as F
 
 from bookmart.functions import preview
 from bookmart.functions.numeric import round_half_away
-from bookmart.operators.text import (
-    add_sentiment,
-    lexicon_fits,
-    prepare_lexicon,
-    prepare_stop_terms,
-    sentiment_by_join,
-    summary_udf,
-)
+from bookmart.operators.text import distinct_texts, sentiments, summaries, text_id
 from bookmart.schemas import BRONZE_COLUMNS, ENRICHMENT_COLUMNS
 
 
 class Enricher:
-    """Sentiment and summary expressions built once from the reference tables."""
+    """Sentiment and summary from the lexicon and the stop list."""
 
     def __init__(self, lexicon: DataFrame, stop_terms: DataFrame, n_sentences: int = 2):
-        self.lexicon = lexicon
-        self.inline = lexicon_fits(lexicon)
-        self.words, self.negators = prepare_lexicon(lexicon) if self.inline else ({}, [])
-        self.summarize = summary_udf(prepare_stop_terms(stop_terms), n_sentences)
+        self.lexicon, self.stop_terms, self.n_sentences = lexicon, stop_terms, n_sentences
 
     def enrich(self, df: DataFrame) -> DataFrame:
         """Add or overwrite ai_sentiment and ai_summary; NULL where the description is NULL.
 
-        With an inlined lexicon the score is computed in place; otherwise the
-        distinct descriptions are scored by joins and joined back.
+        Each distinct description is worked out once and joined back by its digest.
         """
         base = df.select(*[c for c in df.columns if c not in ENRICHMENT_COLUMNS])
-        if self.inline:
-            scored = add_sentiment(base, "description", "ai_sentiment", self.words, self.negators)
-        else:
-            scores = sentiment_by_join(base, "description", "ai_sentiment", self.lexicon)
-            scored = base.join(scores, "description", "left").select(*base.columns, "ai_sentiment")
-        return scored.withColumn("ai_summary", self.summarize(F.col("description")))
+        texts = distinct_texts(base)
+        values = summaries(texts, self.stop_terms, self.n_sentences).join(sentiments(texts, self.lexicon), "text_id", "left").select(
+            "text_id", F.coalesce("ai_sentiment", F.lit(0.0)).alias("ai_sentiment"), "ai_summary")
+        return base.withColumn("text_id", text_id(F.col("description"))).join(values, "text_id", "left").select(*base.columns, "ai_sentiment", "ai_summary")
 
     def fill_missing(self, df: DataFrame) -> DataFrame:
         """Enrich only described rows still missing a value; rows already enriched pass through.
 
-        The rows are split first so the summary UDF never runs on rows whose
-        values are kept.
+        The rows are split first, so texts whose values are kept are not worked
+        out again.
         """
         needs = F.col("description").isNotNull() & (F.col("ai_sentiment").isNull() | F.col("ai_summary").isNull())
         done = df.where(~needs)
@@ -135,15 +122,15 @@ def sentiment_by_language(bronze: DataFrame) -> DataFrame:
     )
 
 
-def author_sentiment_summary(dim_author: DataFrame, bridge: DataFrame, dim_book: DataFrame,
-                             words: dict, negators: list) -> DataFrame:
+def author_sentiment_summary(dim_author: DataFrame, bridge: DataFrame, dim_book: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Mean sentiment of each author's described books, each book key once.
 
-    Books are scored where they are stored, then reduced to
-    (book_key, score) before meeting the bridge, so descriptions never shuffle.
+    Books are reduced to (book_key, score) before they meet the bridge.
     """
-    described = dim_book.where(F.col("description").isNotNull()).select("book_key", "description")
-    scored = add_sentiment(described, "description", "score", words, negators).select("book_key", "score")
+    described = dim_book.where(F.col("description").isNotNull())
+    scores = sentiments(distinct_texts(described), lexicon)
+    scored = described.select("book_key", text_id(F.col("description")).alias("text_id")).join(scores, "text_id", "left").select(
+        "book_key", F.coalesce("ai_sentiment", F.lit(0.0)).alias("score"))
     per_author = bridge.join(scored, "book_key").groupBy("author_key").agg(
         F.count(F.lit(1)).cast("long").alias("described_books"), F.avg("score").alias("avg_score")
     )

@@ -1,37 +1,20 @@
 """Lexical enrichment: negation-aware sentiment and extractive summaries.
 
-Both are per-document functions, so they run where the rows are, with no
-shuffle. Sentiment is a chain of built-in array expressions in the JVM: the
-lexicon (a small reference table whose size is checked) becomes a literal
-map. The summary needs per-document token frequencies, which array
-expressions can only get in quadratic time, so it is an Arrow-batched pandas
-UDF over a small helper.
+Each distinct text is scored once. Its words travel with a digest of the text, not with the text itself, and meet the
+lexicon or the stop list in a join, so lists of any size take the same path; Spark broadcasts a list that proves small.
 """
 
 from __future__ import annotations
 
-import sys
-from fractions import Fraction
-
-import pandas as pd
-import regex
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookmart.functions.text import SENTENCE_PATTERN, TOKEN_PATTERN, tokens
+from bookmart.functions.text import SENTENCE_PATTERN, tokens
+from bookmart.operators.joins import broadcast_if_small
 
 # Constant of the score normalisation s / sqrt(s^2 + alpha), as in VADER.
 NORMALISATION_ALPHA = 15.0
-# Largest reference table (lexicon, stop list) inlined into expressions.
-REFERENCE_TABLE_LIMIT = 20_000
-
-
-def _collect_small(df: DataFrame, limit: int = REFERENCE_TABLE_LIMIT) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"reference table has more than {limit} rows; it is inlined into expressions")
-    return rows
+OUTER_SPACE = r"^[\p{IsWhite_Space}\x1c-\x1f]++|(?<![\p{IsWhite_Space}\x1c-\x1f])[\p{IsWhite_Space}\x1c-\x1f]++\z"
 
 
 def lexicon_frames(lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -43,131 +26,62 @@ def lexicon_frames(lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
     return words, negators
 
 
-def lexicon_fits(lexicon: DataFrame, limit: int = REFERENCE_TABLE_LIMIT) -> bool:
-    return lexicon.limit(limit + 1).count() <= limit
+def text_id(text: Column) -> Column:
+    return F.md5(text)
 
 
-def prepare_lexicon(lexicon: DataFrame) -> tuple[dict[str, float], list[str]]:
-    """Word weights (mean over repeated terms) and negators, terms trimmed and lower-cased."""
-    words, negators = lexicon_frames(lexicon)
-    w = {r.term: float(r.weight) for r in _collect_small(words) if r.term}
-    n = sorted(r.term for r in _collect_small(negators) if r.term)
-    return w, n
+def distinct_texts(df: DataFrame, text: str = "description") -> DataFrame:
+    """(text_id, text) for every distinct non-NULL text."""
+    return df.where(F.col(text).isNotNull()).select(text_id(F.col(text)).alias("text_id"), F.col(text).alias("text")).dropDuplicates(["text_id"])
 
 
-def add_sentiment(df: DataFrame, text: str, out: str, words: dict[str, float], negators: list[str],
-                  alpha: float = NORMALISATION_ALPHA) -> DataFrame:
-    """Add a score in (-1, 1): summed word weights, flipped after a negator, normalised.
-
-    NULL text gives NULL; text with no lexicon word gives 0.0. The token
-    array is computed once as a column; the per-token lambda reads it by
-    reference, so scoring stays linear in the text length.
-    """
-    if words:
-        wmap = F.create_map(*[x for k in sorted(words) for x in (F.lit(k), F.lit(words[k]))])
-    else:
-        wmap = F.create_map().cast("map<string,double>")
-    negs = F.array(*[F.lit(x) for x in negators]) if negators else F.array().cast("array<string>")
-    toks = F.col("_toks")
-
-    def signed(t, i):
-        w = F.coalesce(F.try_element_at(wmap, t), F.lit(0.0))
-        prev_neg = (i > 0) & F.coalesce(F.array_contains(negs, F.try_element_at(toks, i)), F.lit(False))
-        return F.when(prev_neg, -w).otherwise(w)
-
-    summed = F.aggregate(F.transform(toks, signed), F.lit(0.0), lambda acc, x: acc + x)
-    s = F.col("_sum")
-    return (
-        df.withColumn("_toks", tokens(F.col(text)))
-        .withColumn("_sum", summed)
-        .withColumn(out, F.when(F.col(text).isNotNull(), s / F.sqrt(s * s + F.lit(alpha))))
-        .drop("_toks", "_sum")
-    )
-
-
-def sentiment_by_join(texts: DataFrame, text: str, out: str, lexicon: DataFrame,
-                      alpha: float = NORMALISATION_ALPHA) -> DataFrame:
-    """The same score for lexicons too large to inline: token joins per distinct text.
-
-    Tokens are exploded with their positions and joined to the word and
-    negator tables (shuffle joins, no broadcast); a word is flipped when a
-    negator sits at the position before it. Returns (text, out) for every
-    distinct non-NULL text of ``texts``.
-    """
-    words, negators = lexicon_frames(lexicon)
-    distinct = texts.where(F.col(text).isNotNull()).select(text).distinct()
-    toks = distinct.select(text, F.posexplode(tokens(F.col(text))).alias("_pos", "term"))
-    hits = toks.join(words, "term")
-    negs = toks.join(negators, "term").select(text, (F.col("_pos") + 1).alias("_pos"), F.lit(True).alias("_neg"))
-    signed = hits.join(negs, [text, "_pos"], "left").select(
-        text, F.when(F.col("_neg"), -F.col("weight")).otherwise(F.col("weight")).alias("_w"))
-    sums = signed.groupBy(text).agg(F.sum("_w").alias("_sum"))
-    s = F.coalesce(F.col("_sum"), F.lit(0.0))
-    return distinct.join(sums, text, "left").select(text, (s / F.sqrt(s * s + F.lit(alpha))).alias(out))
+def sentiments(texts: DataFrame, lexicon: DataFrame, alpha: float = NORMALISATION_ALPHA) -> DataFrame:
+    """(text_id, ai_sentiment) for every text with a lexicon word: summed weights, flipped after a negator, normalised."""
+    words, negators = (broadcast_if_small(f) for f in lexicon_frames(lexicon))
+    listed = texts.select("text_id", tokens(F.col("text")).alias("term")).withColumn("before", F.concat(F.array(F.lit("")), "term"))
+    pairs = listed.select("text_id", F.explode(F.arrays_zip("term", "before")).alias("pair")).select("text_id", "pair.*")
+    hits = pairs.join(words, "term").join(negators.select(F.col("term").alias("before"), F.lit(-1.0).alias("sign")), "before", "left")
+    s = F.col("s")
+    return hits.groupBy("text_id").agg(F.sum(F.col("weight") * F.coalesce("sign", F.lit(1.0))).alias("s")).select(
+        "text_id", (s / F.sqrt(s * s + F.lit(alpha))).alias("ai_sentiment"))
 
 
-_SENTENCE = regex.compile(SENTENCE_PATTERN)
-_TOKEN = regex.compile(TOKEN_PATTERN)
+def sentences(text: Column) -> Column:
+    """The sentences of a text with their terminators, trimmed; empty ones are dropped."""
+    found = F.transform(F.regexp_extract_all(text, F.lit(SENTENCE_PATTERN), 0), lambda s: F.regexp_replace(s, OUTER_SPACE, ""))
+    return F.filter(found, lambda s: s != "")
 
 
-def summarize_text(text: str | None, stop: frozenset, n: int = 2) -> str | None:
-    """The n sentences with the highest mean in-text frequency of their non-stop tokens.
+def summaries(texts: DataFrame, stop_terms: DataFrame, n: int = 2) -> DataFrame:
+    """(text_id, ai_summary): the n sentences with the highest mean in-text frequency of their non-stop tokens.
 
-    Ties go to the earlier sentence; the kept sentences are joined in text
-    order with single spaces. A text with no sentence gives itself trimmed.
+    Ties go to the earlier sentence; the kept sentences are joined in text order with single spaces. A text with no
+    sentence gives itself trimmed.
     """
-    if text is None:
-        return None
-    sentences = [s.strip() for s in _SENTENCE.findall(text)]
-    sentences = [s for s in sentences if s]
-    if not sentences:
-        return text.strip()
-    freq: dict[str, int] = {}
-    for t in _TOKEN.findall(text.lower()):
-        freq[t] = freq.get(t, 0) + 1
-    scores = []
-    for i, s in enumerate(sentences):
-        content = [t for t in _TOKEN.findall(s.lower()) if t not in stop]
-        score = Fraction(sum(freq.get(t, 0) for t in content), len(content)) if content else Fraction(0)
-        scores.append((-score, i))
-    keep = sorted(i for _, i in sorted(scores)[:n])
-    return " ".join(sentences[i] for i in keep)
-
-
-def prepare_stop_terms(stop_terms: DataFrame) -> frozenset:
-    return frozenset(r.term for r in _collect_small(stop_terms.select(F.lower(F.trim("term")).alias("term")))
-                     if r.term)
-
-
-def summary_udf(stop: frozenset, n: int = 2):
-    """Pandas UDF mapping a string column to its extractive summary.
-
-    The helper travels with the task (pickled by value), so executors need
-    only pandas and regex, not this package.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-    @F.pandas_udf("string")
-    def summarize(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: summarize_text(t, stop, n) if isinstance(t, str) else None)
-
-    return summarize
+    cut = texts.select("text_id", "text", sentences(F.col("text")).alias("sentences"))
+    words = cut.select("text_id", F.posexplode("sentences").alias("number", "sentence")).select(
+        "text_id", "number", F.explode(tokens(F.col("sentence"))).alias("term")).groupBy("text_id", "term", "number").agg(F.count("*").alias("n"))
+    words = words.withColumn("frequency", F.sum("n").over(Window.partitionBy("text_id", "term")))
+    stop = stop_terms.select(F.lower(F.trim("term")).alias("term")).distinct()
+    scored = words.join(broadcast_if_small(stop), "term", "left_anti").groupBy("text_id", "number").agg((F.sum(F.col("n") * F.col("frequency")) / F.sum("n")).alias("score"))
+    best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("order"), "number"))), 1, n)
+    chosen = scored.groupBy("text_id").agg(F.transform(best, lambda s: s["number"]).alias("best"))
+    # Sentences of stop words alone score 0: they follow, in order, where too few others exist.
+    size = F.size("sentences")
+    every = F.when(size > 0, F.sequence(F.lit(0), size - 1)).otherwise(F.array().cast("array<int>"))
+    kept = F.array_sort(F.slice(F.concat("best", F.array_except("every", "best")), 1, n))
+    placed = cut.join(chosen, "text_id", "left").withColumns({"best": F.coalesce("best", F.array().cast("array<int>")), "every": every}).withColumn("kept", kept)
+    summary = F.array_join(F.transform("kept", lambda i: F.get("sentences", i)), " ")
+    return placed.select("text_id", F.when(size > 0, summary).otherwise(F.regexp_replace("text", OUTER_SPACE, "")).alias("ai_summary"))
 
 
 def text_sentiment(bronze: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """One row per distinct non-NULL description with its sentiment score.
-
-    A lexicon that passes the size check is inlined; a larger one is joined.
-    """
-    if not lexicon_fits(lexicon):
-        return sentiment_by_join(bronze, "description", "ai_sentiment", lexicon)
-    words, negators = prepare_lexicon(lexicon)
-    desc = bronze.where(F.col("description").isNotNull()).select("description").distinct()
-    return add_sentiment(desc, "description", "ai_sentiment", words, negators)
+    """One row per distinct non-NULL description with its sentiment score; 0.0 without a lexicon word."""
+    texts = distinct_texts(bronze)
+    return texts.join(sentiments(texts, lexicon), "text_id", "left").select(F.col("text").alias("description"), F.coalesce("ai_sentiment", F.lit(0.0)).alias("ai_sentiment"))
 
 
 def text_summary(bronze: DataFrame, stop_terms: DataFrame, n: int = 2) -> DataFrame:
     """One row per distinct non-NULL description with its extractive summary."""
-    fn = summary_udf(prepare_stop_terms(stop_terms), n)
-    desc = bronze.where(F.col("description").isNotNull()).select("description").distinct()
-    return desc.select("description", fn(F.col("description")).alias("ai_summary"))
+    texts = distinct_texts(bronze)
+    return texts.join(summaries(texts, stop_terms, n), "text_id").select(F.col("text").alias("description"), "ai_summary")

@@ -7,7 +7,8 @@ from conftest import lines_frame
 from pyspark.sql import functions as F
 
 from bookmart.operators import reports, search
-from bookmart.operators.enrichment import Enricher, enrichment_coverage
+from bookmart.operators.enrichment import enrichment_coverage
+from bookmart.operators.text import lexicon_frames
 from bookmart.plans import loads
 from bookmart.plans.enrich import enrichment_job
 
@@ -123,4 +124,5 @@ def test_enrichment_and_searches(spark, warehouse, labels):
     queries = spark.createDataFrame(search.REFERENCE_QUERIES, "query_no int, query string")
     top = search.reference_searches(index, queries).where(F.col("rank") == 1).orderBy("query_no").collect()
     assert [r.title for r in top] == ["Ember School", "Letters", "The Siege"]
-    assert Enricher(lexicon, stop).words == {"wonderful": 3.0, "terrible": -3.0}
+    words, _ = lexicon_frames(lexicon)
+    assert {r.term: r.weight for r in words.collect()} == {"wonderful": 3.0, "terrible": -3.0}

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import json
 import math
+import re
+from collections import Counter
+from fractions import Fraction
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
@@ -25,53 +29,58 @@ def py_sentiment(t, words, negs):
 def test_sentiment_matches_python(spark, small_dir):
     books = spark.read.parquet(f"{small_dir}/book_records.parquet")
     lex = spark.read.parquet(f"{small_dir}/sentiment_lexicon.parquet")
-    words, negs = text.prepare_lexicon(lex)
-    raw = {}
+    raw, negs = {}, set()
     for r in lex.collect():
         if r.kind == "word":
             raw.setdefault(r.term.strip().lower(), []).append(r.weight)
-    assert words == {k: sum(v) / len(v) for k, v in raw.items()}
-    got = {r.description: r.ai_sentiment for r in text.text_sentiment(books, lex).collect()}
-    assert got
-    for d, score in got.items():
-        assert abs(score - py_sentiment(d, words, set(negs))) < 1e-12
-        assert -1 < score < 1
+        else:
+            negs.add(r.term.strip().lower())
+    words = {k: sum(v) / len(v) for k, v in raw.items()}
+    # Terms that no text has: a list of any size gives the same scores.
+    many = lex.unionByName(spark.range(25_000).select(F.concat(F.lit("unused"), "id").alias("term"), F.lit(3).cast("long").alias("weight"), F.lit("word").alias("kind")))
+    for lexicon in (lex, many):
+        got = {r.description: r.ai_sentiment for r in text.text_sentiment(books, lexicon).collect()}
+        assert got
+        for d, score in got.items():
+            assert abs(score - py_sentiment(d, words, negs)) < 1e-12
+            assert -1 < score < 1
 
 
-def test_joined_lexicon_gives_the_same_scores(spark, small_dir):
-    books = spark.read.parquet(f"{small_dir}/book_records.parquet")
-    lex = spark.read.parquet(f"{small_dir}/sentiment_lexicon.parquet")
-    inline = {r.description: r.ai_sentiment for r in text.text_sentiment(books, lex).collect()}
-    joined = {r.description: r.ai_sentiment
-              for r in text.sentiment_by_join(books, "description", "ai_sentiment", lex).collect()}
-    assert inline.keys() == joined.keys()
-    assert all(abs(inline[d] - joined[d]) < 1e-12 for d in inline)
+def test_sentiment_negation(spark):
+    df = spark.createDataFrame([("Not good. good",), ("",), (None,), ("good GOOD not",)], "description string")
+    lex = spark.createDataFrame([(" Good", 2, "word"), ("not", 0, "negator")], "term string, weight long, kind string")
+    out = {r.description: r.ai_sentiment for r in text.text_sentiment(df, lex).collect()}
+    assert out == {"Not good. good": 0.0, "": 0.0, "good GOOD not": pytest.approx(4 / math.sqrt(31))}
 
 
-def test_sentiment_negation(spark):
-    df = spark.createDataFrame([("Not good. good",), ("",), (None,)], "d string")
-    out = text.add_sentiment(df, "d", "s", {"good": 2.0}, ["not"]).collect()
-    assert out[0].s == 0.0 and out[1].s == 0.0 and out[2].s is None
+def py_summary(t, stop, n=2):
+    parts = [x.strip() for x in re.findall(r"[^.!?\n]+[.!?]*", t)]
+    parts = [x for x in parts if x]
+    freq = Counter(TOKEN.findall(t.lower()))
+    scores = []
+    for i, part in enumerate(parts):
+        content = [w for w in TOKEN.findall(part.lower()) if w not in stop]
+        scores.append((-Fraction(sum(freq[w] for w in content), len(content) or 1), i))
+    return " ".join(parts[i] for i in sorted(i for _, i in sorted(scores)[:n])) if parts else t.strip()
 
 
-def test_summary_rules():
-    stop = frozenset({"the", "a"})
-    t = "Cats purr. The dog barks loudly! Cats and cats nap?\nA a a."
+def test_summary_rules(spark):
     # Cats appears three times: the first and third sentences score highest.
-    assert text.summarize_text(t, stop) == "Cats purr. Cats and cats nap?"
-    assert text.summarize_text("   ...   ", stop) == "..."
-    assert text.summarize_text("  no end  ", stop) == "no end"
-    assert text.summarize_text(None, stop) is None
+    cats = "Cats purr. The dog barks loudly! Cats and cats nap?\nA a a."
+    expected = {cats: "Cats purr. Cats and cats nap?", "   ...   ": "...", "  no end  ": "no end", "A. The. A!": "A. The.", "The a. Dog.": "The a. Dog.", "": ""}
+    rows = spark.createDataFrame([(t,) for t in [*expected, None, cats]], "description string")
+    stop = spark.createDataFrame([("the",), ("a",)], "term string")
+    assert {r.description: r.ai_summary for r in text.text_summary(rows, stop).collect()} == expected
 
 
-def test_summary_job_uses_source_sentences(spark, small_dir):
+def test_summaries_equal_a_computation_text_by_text(spark, small_dir):
     books = spark.read.parquet(f"{small_dir}/book_records.parquet")
-    stop = spark.read.parquet(f"{small_dir}/stop_terms.parquet")
-    for r in text.text_summary(books, stop).collect():
-        assert r.ai_summary is not None
-        if r.ai_summary and r.description.strip():
-            first = r.ai_summary.split(" ")[0]
-            assert first in r.description
+    terms = spark.read.parquet(f"{small_dir}/stop_terms.parquet")
+    stop = {r.term for r in terms.collect()}
+    for listed in (terms, terms.unionByName(spark.range(25_000).select(F.concat(F.lit("unused"), "id").alias("term")))):
+        found = text.text_summary(books, listed).collect()
+        assert found
+        assert all(r.ai_summary == py_summary(r.description, stop) for r in found)
 
 
 def py_bm25(docs, query, k):
