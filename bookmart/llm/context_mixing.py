@@ -1,16 +1,16 @@
 """Text likelihood by logistic mixing of hashed-context bit predictors.
 
-A text is predicted byte by byte and each byte bit by bit. Each predictor looks
-the bit up under a hash of the last few bytes of the text, whatever words they
-belong to; their opinions, as log-odds, are added with weights chosen by a gate
-(the bit's place in its byte). After every few bytes the weights move
-towards what would have predicted them better, so the model adapts to each text
-as it goes. A refinement table corrects the sum by what was observed at that
-value. The product over all bits is the probability of the text and its end.
-
-All statistics are counted over every byte of every training text. The weights a
-text starts with are the mean of those that the training texts end with, where
-each bit is predicted without its own count.
+A text is read as its lower-cased words, one blank between them, and an end. Every
+byte is spelled in a few bits, fewer for common bytes, and predicted bit by bit. Each
+predictor looks the bit up under a hash of what stands before it: the last few bytes,
+whatever words they belong to, or the current word so far. What a predictor
+says about counts such as "three ones, no zero" is what followed such counts in the
+training texts. The opinions, as log-odds, are added with weights chosen by a gate: how
+often the current word has gone this way before. After every few bytes a text's
+weights move towards what would have predicted them better, so the model adapts to each
+text as it goes. The product over all bits is the probability of the text and its end.
+
+All statistics are counted over every byte of every training text.
 
 A plain word-count score is given next to it. It needs the count of each text's
 distinct words, which are joined with the table of words; only the most common
@@ -19,6 +19,7 @@ words, a fixed number, are sent to the tasks.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,124 +27,210 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookmart.llm.textblocks import LOWER, Block, blocks
+from bookmart.llm.textblocks import IS_SPACE, LOWER, Block, blocks
 from bookmart.session import checkpoint_root
 
-ORDERS = (1, 2, 3, 4, 6)  # bytes of context
+WORD = 0  # the context of the current word so far
+CONTEXTS = (2, 3, 4, 5, 6, WORD)  # bytes of context of each predictor
 BITS = 21  # of each predictor's table
-LEVELS = 33  # steps of the refinement table
-STEP, RATE = 32, 0.004  # bytes between two changes of a text's weights; how far they move
-FIRST_WEIGHT = 0.3
-END = 0xFF  # closes each text; no UTF-8 text holds this byte
-WINDOW = 1 << 15  # bytes looked up at once
+GATES = (1, 16)  # a gate opens when the word has gone this way so often
+# What a text starts with, by gate: new words lean on short contexts, common ones on long ones.
+WEIGHTS = np.array([[.35, .35, .35, .2, .2, .3], [.3, .3, .3, .25, .25, .25], [.1, .2, .3, .3, .3, .15]], np.float32)
+STEP, RATE = 256, 0.002  # bits between two changes of a text's weights; how far they move
+FEW = 40  # counts below this are judged by what followed equal counts
+SCALE = 12.7  # log-odds up to 10 are kept as whole numbers up to 127
+BLANK, END = 0x20, 0xFF  # the end closes each text; no UTF-8 text holds this byte
+WINDOW = 1 << 20  # bytes looked up at once
+TOGETHER = 256  # texts whose weights move in one call
 PIECES = 64  # a table is summed in so many parts
 COMMON_WORDS = 1_000_000  # words with at least this part of all tokens; there can be no more of them
 
-_BYTES, _PLACE = np.arange(256)[:, None], np.arange(8)
-_BIT = (_BYTES >> (7 - _PLACE)) & 1
-# A slot is the context's hash, changed by a code for the bits of the byte that are already known.
-# The bits of a byte known before each of its bits. Those of one half byte differ in the last four bits of the slot only,
-# so that their counts lie side by side in memory.
-_KNOWN_BITS = np.where(_PLACE < 4, 0, np.random.default_rng(11).integers(1, 1 << BITS - 4, 16)[_BYTES >> 4] << 4) | (
-    1 << _PLACE % 4 | _BYTES >> (8 - _PLACE) & (1 << _PLACE % 4) - 1)
-_VALUED_BITS = _KNOWN_BITS << 1 | _BIT
-_BEFORE_TEXT = np.array([(1 << 64) - (1 << 8 * k) for k in range(8)] + [0], np.uint64)
-
-
-class Stream:
-    """The bytes of a block's texts, each closed by ``END``, with what is known before each byte."""
-
-    def __init__(self, block: Block):
-        size = np.diff(block.offsets) + 1
-        self.n, self.size = block.n, size
-        self.data = np.insert(LOWER[block.data], block.offsets[1:], END)
-        self.row = np.repeat(np.arange(block.n), size)
-        at = np.arange(len(self.data))
-        self.place = at - np.repeat(np.cumsum(size) - size, size)
-        self.past = _BEFORE_TEXT[np.minimum(self.place, 8)]  # the last eight bytes as a number
-        for k in range(1, 9):
-            self.past[k:] |= self.data[:-k].astype(np.uint64) << np.uint64(8 * (k - 1))
-
-    def slots(self, chosen: slice | np.ndarray, valued: bool = False) -> Iterator[np.ndarray]:
-        """Per predictor, the slots (byte, bit) of the chosen bytes; ``valued`` ones are twice as many, with the bit's own value last."""
-        past, known = self.past[chosen], (_VALUED_BITS if valued else _KNOWN_BITS)[self.data[chosen]]
-        for k, order in enumerate(ORDERS):
-            context = (past << np.uint64(64 - 8 * order)) ^ (past << np.uint64(64 - 8 * order)) >> np.uint64(29)
-            context = (context * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BITS)
-            yield ((context.astype(np.int64) + (k << BITS)) << valued)[:, None] ^ known
-
-
-def _log_odds(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
-    return np.log(np.maximum(one, 0) + np.float32(0.05)) - np.log(np.maximum(zero, 0) + np.float32(0.05))
+_LAST = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)  # masks of the last k bytes
+
+
+class Spelling:
+    """A prefix code of bytes: byte b has the bits ``bit[first[b]:first[b] + size[b]]``, each with a code for those before it."""
+
+    def __init__(self, frequency: np.ndarray):
+        heap = [(int(n) + 1, b, [b]) for b, n in enumerate(frequency)]
+        heapq.heapify(heap)
+        spelled = [""] * 256
+        for number in range(256, 511):
+            (n, _, zero), (m, _, one) = heapq.heappop(heap), heapq.heappop(heap)
+            for b in zero:
+                spelled[b] = "0" + spelled[b]
+            for b in one:
+                spelled[b] = "1" + spelled[b]
+            heapq.heappush(heap, (n + m, number, zero + one))
+        self.size = np.array([len(s) for s in spelled])
+        self.first = np.cumsum(self.size) - self.size
+        self.bit = np.array([int(c) for s in spelled for c in s], np.int8)
+        # Up to four bits in a row differ in the last four bits of their slots only, so that their counts lie side by side.
+        before = [(s[:k // 4 * 4], int("1" + s[k // 4 * 4:k], 2)) for s in spelled for k in range(len(s))]
+        lines = {start: k for k, start in enumerate(dict.fromkeys(start for start, _ in before))}
+        line = np.random.default_rng(11).permutation(1 << BITS - 4)
+        self.known = np.array([line[lines[start]] << 4 | rest for start, rest in before], np.int32)
+
+
+def symbols(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The lower-cased words of all texts, with a blank between two words and ``END`` after each text; and each text's length."""
+    data = np.insert(LOWER[block.data], block.offsets[1:], END)
+    space = IS_SPACE[data]
+    data[space] = BLANK
+    keep = ~space
+    keep[1:] |= ~space[:-1] & (data[:-1] != END)
+    data = data[keep]
+    keep = np.append((data[:-1] != BLANK) | (data[1:] != END), True)[:len(data)]
+    data = data[keep]
+    return data, np.diff(np.flatnonzero(data == END), prepend=-1)
+
+
+def contexts(data: np.ndarray, lo: int, hi: int) -> Iterator[np.ndarray]:
+    """Per predictor, the hashed context of the bytes lo .. hi - 1; contexts end at the start of the text."""
+    skip = min(lo, 8)
+    near = data[lo - skip:hi]
+    at, past = np.arange(len(near)), np.zeros(len(near), np.uint64)
+    for k in range(1, 9):
+        past[k:] |= near[:-k].astype(np.uint64) << np.uint64(8 * (k - 1))
+
+    def since(mark: np.ndarray) -> np.ndarray:
+        start = np.zeros(len(near), np.int64)
+        start[1:] = np.where(mark[:-1], at[1:], 0)
+        return _LAST[np.minimum(at - np.maximum.accumulate(start), 8)]
+
+    ended = near == END
+    past &= since(ended)
+    word = past & since(ended | (near == BLANK))
+    for k, length in enumerate(CONTEXTS):
+        context = (word if length == WORD else past & _LAST[length])[skip:]
+        context = ((context ^ context >> np.uint64(29)) + np.uint64(k + 1)) * np.uint64(0x9E3779B97F4A7C15)
+        yield (context >> np.uint64(64 - BITS)).astype(np.int32)
+
+
+def opinions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per slot of each predictor (zeros seen, ones seen), its scaled log-odds; and the gate of each slot of the last one."""
+    out = np.empty(counts.shape[:2], np.int8)
+    n = np.arange(FEW)
+    plain = np.log((n + 0.3) / (n[:, None] + 0.3))
+    for k, seen in enumerate(counts):
+        zero, one = seen.T.astype(np.int64)
+        few = (zero < FEW) & (one < FEW)
+        slots = np.bincount(zero[few] * FEW + one[few], minlength=FEW * FEW).reshape(FEW, FEW)
+        # A slot of (z, o + 1) met a one o + 1 times when its other counts were (z, o); likewise for zeros.
+        ones, zeros = np.zeros((2, FEW, FEW))
+        ones[:, :-1], zeros[:-1] = slots[:, 1:] * n[1:], slots[1:] * n[1:, None]
+        p = 1 / (1 + np.exp(-plain))
+        judged = np.log((ones + 4 * p) / (zeros + 4 * (1 - p)))
+        judged[-1], judged[:, -1] = plain[-1], plain[:, -1]
+        value = np.log((one + 0.3) / (zero + 0.3))
+        value[few] = judged[zero[few], one[few]]
+        out[k] = np.rint(value.clip(-10, 10) * SCALE)
+    return out, np.searchsorted(GATES, counts[-1].sum(1, dtype=np.int64), "right").astype(np.int8)
 
 
 class Mixer:
-    """Opinions of the trained bit predictors, the weights a text starts with and the refinement table."""
+    """Reads texts with trained predictors."""
 
-    def __init__(self, counts: np.ndarray, weights: np.ndarray | None = None, refined: np.ndarray | None = None):
-        """Without weights, the model is one to learn them with: each bit is predicted without its own count."""
-        zero, one = counts.astype(np.float32).reshape(-1, 2).T
-        self.learning = weights is None
-        self.opinions = np.stack([_log_odds(zero - 1, one), _log_odds(zero, one - 1)], 1).ravel() if self.learning else _log_odds(zero, one)
-        self.weights = np.full((8, len(ORDERS)), FIRST_WEIGHT, np.float32) if self.learning else weights.astype(np.float32)
-        self.refined = None if refined is None else np.stack([1 - refined, refined]).astype(np.float32)
-        self.hits, self.seen = np.zeros(8 * LEVELS), np.zeros(8 * LEVELS)
+    def __init__(self, spelling: Spelling, opinion: np.ndarray, gate: np.ndarray):
+        self.spelling, self.opinion, self.gate = spelling, opinion, gate
 
     def read(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """Per text of the block: the log10 probability of its bytes and end, and its weights after them."""
-        stream = Stream(block)
-        weights = np.tile(self.weights, (stream.n, 1, 1))
-        total = np.zeros(stream.n)
-        # All texts of the block advance together, ``STEP`` bytes at a time; a text's last step may be cut short.
-        size = stream.size
-        count = -(-size // STEP)
-        owner = np.repeat(np.arange(stream.n), count)
-        number = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        order = np.argsort(number, kind="stable")
-        owner, number = owner[order], number[order]
-        first = (np.cumsum(size) - size)[owner] + number * STEP
-        length = np.minimum(size[owner] - number * STEP, STEP)
-        steps = np.append(np.flatnonzero(np.append(True, number[1:] != number[:-1])), len(number))
-        done = 0
-        while done < len(steps) - 1:
-            # As many whole steps as fit the window, but at least one.
-            last = max(done + 1, int(np.searchsorted(steps, steps[done] + WINDOW // STEP, "right")) - 1)
-            lo, hi = steps[done], steps[last]
-            inside = np.arange(STEP) < length[lo:hi, None]
-            chosen = np.where(inside, first[lo:hi, None] + np.arange(STEP), first[lo:hi, None]).ravel()
-            shape = (hi - lo, STEP, 8)
-            bit = _BIT[stream.data[chosen]].reshape(shape)
-            sign = np.where(inside[:, :, None], (2 * bit - 1).astype(np.float32), np.float32(0))
-            x = [self.opinions.take(slots).reshape(shape) for slots in stream.slots(chosen, valued=self.learning)]
-            z = np.empty(shape, np.float32)
-            for a, b in zip(steps[done:last], steps[done + 1:last + 1], strict=True):
-                here, own = slice(a - lo, b - lo), weights[owner[a:b]]
-                z[here] = sum(own[:, None, :, k] * x[k][here] for k in range(len(ORDERS))).clip(-12, 12)
-                error = sign[here] / (1 + np.exp(sign[here] * z[here]))
-                weights[owner[a:b]] = own + np.float32(RATE) * np.stack([(error * v[here]).sum(1) for v in x], 2)
-            level = _PLACE * LEVELS + np.rint((z + 12) * np.float32((LEVELS - 1) / 24)).astype(np.int32)
-            if self.learning:
-                self.hits += np.bincount(level[inside].ravel(), bit[inside].ravel(), 8 * LEVELS)
-                self.seen += np.bincount(level[inside].ravel(), minlength=8 * LEVELS)
-            else:
-                p = (1 / (1 + np.exp(-sign * z)) + self.refined[bit, level]) / 2
-                total += np.bincount(owner[lo:hi], np.where(inside, np.log10(p).sum(2), 0).sum(1, dtype=np.float64), stream.n)
-            done = last
-        return total, weights.reshape(stream.n, -1)
-
-
-def _context_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's table of bits seen per slot, in pieces that can be summed apart."""
-    counts = np.zeros(2 * len(ORDERS) << BITS, np.uint32)
+        """Per text of the block: the log10 probability of its words and end, and its length in bytes as read."""
+        data, size = symbols(block)
+        ends, total, row = np.cumsum(size), np.zeros(block.n), 0
+        while row < block.n:
+            lo = ends[row] - size[row]
+            last = max(row + 1, int(np.searchsorted(ends, lo + WINDOW, "right")))
+            weights = np.tile(WEIGHTS, (last - row, 1, 1))
+            if last > row + 1:
+                total[row:last] = self._advance(data, lo, size[row:last], weights)
+            else:  # a long text is read in parts
+                for a in range(lo, ends[row], WINDOW):
+                    total[row] += self._advance(data, a, np.array([min(WINDOW, ends[row] - a)]), weights)[0]
+            row = last
+        return total, size
+
+    def _advance(self, data: np.ndarray, lo: int, size: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Log10 probabilities of adjoining stretches of the data from ``lo`` on, one per text; moves the texts' weights."""
+        code, part = self.spelling, data[lo:lo + size.sum()]
+        ends = np.cumsum(size)
+        # Each text's bits are filled up to whole steps by repeats of its last byte's, which then count for nothing.
+        length = code.size[part]
+        bits = np.add.reduceat(length, ends - size)
+        spare = -bits % STEP
+        length[ends - 1] += spare
+        begin = np.cumsum(length) - length
+        number = np.arange(length.sum(), dtype=np.int32) + np.repeat((code.first[part] - begin).astype(np.int32), length)
+        filler = np.repeat(np.cumsum(bits + spare) - np.cumsum(spare), spare) + np.arange(spare.sum())
+        number[filler] = 0
+        known, sign = code.known.take(number), (2 * code.bit - 1).take(number)
+        sign[filler] = 0
+        sign = sign.reshape(-1, STEP)
+        x = np.empty((len(sign), len(CONTEXTS), STEP), np.int8)
+        for k, context in enumerate(contexts(data, lo, lo + len(part))):
+            slots = np.repeat(context, length) ^ known
+            x[:, k] = self.opinion[k].take(slots).reshape(-1, STEP)
+        gate = self.gate.take(slots).reshape(-1, STEP)
+        # All texts advance together, the longest first, so that those still going are the first ones.
+        steps = (bits + spare) // STEP
+        order = np.argsort(-steps, kind="stable")
+        first, own, cost = (np.cumsum(steps) - steps)[order], weights[order], np.zeros(len(size))
+        going = np.searchsorted(-steps[order], -np.arange(steps.max()), "left")
+        for step, n in enumerate(going):
+            for a in range(0, n, TOGETHER):
+                some = slice(a, min(n, a + TOGETHER))
+                at = first[some] + step
+                opinion, truth = x[at].astype(np.float32), sign[at].astype(np.float32)
+                chosen = gate[at][:, None] == np.arange(len(WEIGHTS), dtype=np.int8)[:, None]
+                z = np.einsum("tgb,tgb->tb", own[some] @ opinion, chosen) * truth
+                wrong = np.exp(z.clip(-15 * SCALE, 15 * SCALE) * np.float32(-1 / SCALE))
+                cost[some] += np.log1p(wrong).sum(1, dtype=np.float64)
+                error = truth * wrong / (1 + wrong)
+                own[some] += np.float32(RATE / SCALE) * ((error[:, None] * chosen) @ opinion.transpose(0, 2, 1))
+        weights[order] = own
+        total = np.empty(len(size))
+        total[order] = cost
+        return (spare * np.log(2) - total) / np.log(10)
+
+
+def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(byte, count) of a task's texts, with the end of each."""
+    total = np.zeros(256, np.int64)
     for batch in batches:
         for block in blocks(batch.column(0)):
-            stream = Stream(block)
-            for lo in range(0, len(stream.data), WINDOW):
-                window = slice(lo, lo + WINDOW)
-                for slots in stream.slots(window, valued=True):
-                    np.add.at(counts, slots.ravel(), np.uint32(1))
-    yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int64()), pa.array([p.tobytes() for p in np.split(counts, PIECES)])],
-                                     names=["piece", "counts"])
+            total += np.bincount(LOWER[block.data], minlength=256)
+            total[END] += block.n
+    yield pa.RecordBatch.from_arrays([pa.array(range(256), pa.int64()), pa.array(total)], names=["byte", "n"])
+
+
+def add_counts(counts: np.ndarray, spelling: Spelling, block: Block) -> None:
+    """Add the bits of all texts of a block to the counts (predictor, slot, bit)."""
+    data, _ = symbols(block)
+    for lo in range(0, len(data), 4 * WINDOW):
+        hi = min(lo + 4 * WINDOW, len(data))
+        for k, context in enumerate(contexts(data, lo, hi)):
+            # Equal bytes in equal contexts are counted first, then added once.
+            pairs = context << 8 | data[lo:hi]
+            pairs.sort()
+            new = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+            times, pairs = np.diff(np.append(new, len(pairs))), pairs[new]
+            byte = pairs & 255
+            length = spelling.size[byte]
+            number = np.arange(length.sum()) + np.repeat(spelling.first[byte] - np.cumsum(length) + length, length)
+            slots = np.repeat(pairs >> 8, length) ^ spelling.known[number]
+            np.add.at(counts[k].reshape(-1), slots << 1 | spelling.bit[number], np.repeat(times, length).astype(np.uint32))
+
+
+def _context_counts(spelling: Spelling) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task's table of bits seen per slot, in pieces that can be summed apart."""
+        counts = np.zeros((len(CONTEXTS), 1 << BITS, 2), np.uint32)
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                add_counts(counts, spelling, block)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(PIECES), pa.int64()), pa.array([p.tobytes() for p in np.split(counts.ravel(), PIECES)])], names=["piece", "counts"])
+    return run
 
 
 def _sum_pieces(table: pa.Table) -> pa.Table:
@@ -153,41 +240,17 @@ def _sum_pieces(table: pa.Table) -> pa.Table:
     return pa.table({"piece": table.column("piece")[:1], "counts": pa.array([np.ceil(total).astype(np.uint16).tobytes()])})
 
 
-def _learn(shared) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, weights, size = Mixer(shared.value), 0, 0
-        for batch in batches:
-            for block in blocks(batch.column(0)):
-                length = np.diff(block.offsets) + 1
-                weights, size = weights + length @ model.read(block)[1].astype(np.float64), size + int(length.sum())
-        if size:
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()]) for x in (weights, model.hits, model.seen)] + [pa.array([size])],
-                                             names=["weights", "hits", "seen", "size"])
-    return run
-
-
-def _sum_weights(table: pa.Table) -> pa.Table:
-    """The sums over all tasks, each of which sends one row of a few kilobytes."""
-    sums = {c: np.sum([np.frombuffer(x.as_buffer()) for x in table.column(c)], 0).tobytes() for c in ("weights", "hits", "seen")}
-    return pa.table({**{c: pa.array([x]) for c, x in sums.items()}, "size": pa.array([sum(table.column("size").to_pylist())])})
-
-
-def train_mixer(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(counts, weights, refinement table) learned from every byte of all texts (one column)."""
-    spark = texts.sparkSession
+def train_mixer(texts: DataFrame, frequency: np.ndarray) -> tuple[Spelling, np.ndarray, np.ndarray]:
+    """What ``Mixer`` takes, learned from every byte of all texts (one column); ``frequency`` is that of each byte."""
+    spelling = Spelling(frequency)
     # A task's table has a fixed size, so as many tasks as there are cores keep what is summed small.
-    rows = texts.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(_context_counts, "piece long, counts binary").groupBy(
-        "piece").applyInArrow(_sum_pieces, "piece long, counts binary").collect()
-    counts = np.concatenate([np.frombuffer(r.counts, np.uint16) for r in sorted(rows)]) if rows else np.zeros(2 * len(ORDERS) << BITS, np.uint16)
-    shared = spark.sparkContext.broadcast(counts)  # a fixed size
-    weights, hits, seen, size = np.zeros(8 * len(ORDERS)), np.zeros(8 * LEVELS), np.zeros(8 * LEVELS), 0
-    for r in texts.mapInArrow(_learn(shared), "weights binary, hits binary, seen binary, size long").groupBy().applyInArrow(_sum_weights, "weights binary, hits binary, seen binary, size long").collect():
-        weights, size = weights + np.frombuffer(r.weights), size + r.size
-        hits, seen = hits + np.frombuffer(r.hits), seen + np.frombuffer(r.seen)
-    shared.unpersist()
-    weights = weights / size if size else np.full(len(weights), FIRST_WEIGHT)
-    plain = np.tile(1 / (1 + np.exp(-np.linspace(-12, 12, LEVELS))), 8)
-    return counts, weights.reshape(8, len(ORDERS)), (hits + plain) / (seen + 1)
+    rows = (texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+            .mapInArrow(_context_counts(spelling), "piece long, counts binary")
+            .groupBy("piece").applyInArrow(_sum_pieces, "piece long, counts binary").collect())
+    counts = np.zeros((len(CONTEXTS), 1 << BITS, 2), np.uint16)
+    for r in rows:
+        np.split(counts.reshape(-1), PIECES)[r.piece][:] = np.frombuffer(r.counts, np.uint16)
+    return spelling, *opinions(counts)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +268,7 @@ def word_score(times: np.ndarray, n: np.ndarray, tokens: int, types: int) -> np.
 
 
 def _document_scores(shared, counted) -> Callable:
-    """Rows (row, doc_id, key, times, length, known, base, score): one per rare word of a text, and one for all the rest.
+    """Rows (row, doc_id, key, times, length, known, base, score, size): one per rare word of a text, and one for all the rest.
 
     The latter has ``times`` 0, the text's score, sums over the common words and the text's end, and its own number as key.
     """
@@ -230,23 +293,25 @@ def _document_scores(shared, counted) -> Callable:
                 sums = [np.bincount(rows[known], v, block.n) for v in (times[known], base)]
                 number, ids = batch.column(0).slice(block.first, block.n), batch.column(1).slice(block.first, block.n)
                 zero = pa.array(np.zeros(block.n, np.int64))
-                names = ["row", "doc_id", "key", "times", "length", "known", "base", "score"]
+                names = ["row", "doc_id", "key", "times", "length", "known", "base", "score", "size"]
+                score, size = model.read(block)
                 yield pa.RecordBatch.from_arrays(
                     [number, ids, number, zero, pa.array(length), pa.array(sums[0].astype(np.int64) + (texts > 0)),
-                     pa.array(sums[1] + word_score(1, texts, tokens, types)), pa.array(model.read(block)[0])], names=names)
+                     pa.array(sums[1] + word_score(1, texts, tokens, types)), pa.array(score), pa.array(size)], names=names)
                 rare = np.flatnonzero(~known)
                 zero, none = pa.array(np.zeros(len(rare), np.int64)), pa.array(np.zeros(len(rare)))
                 yield pa.RecordBatch.from_arrays(
                     [number.take(pa.array(rows[rare])), pa.nulls(len(rare), ids.type), pa.array(keys[rare].view(np.int64)),
-                     pa.array(times[rare]), zero, zero, none, none], names=names)
+                     pa.array(times[rare]), zero, zero, none, none, zero], names=names)
     return run
 
 
 def text_likelihood(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
-    """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score and score (log10 probabilities).
+    """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score and score (log10 probabilities),
+    bits_per_byte.
 
-    ``training`` says which rows to learn from; null counts as no. ``score`` is that of the text's bytes in their
-    order, ``base_score`` that of word counts with one added to each. A null or empty text is its end alone.
+    ``training`` says which rows to learn from; null counts as no. ``score`` is that of the text's lower-cased
+    words in their order, ``base_score`` that of word counts with one added to each; ``bits_per_byte`` is the former's cost. A null or empty text is its end alone.
     Repeated rows are scored each on its own. Without a training text every bit is as likely as not; an empty
     table gives an empty result. Only the id and the text are read.
     """
@@ -255,21 +320,25 @@ def text_likelihood(docs: DataFrame, training: Column, text: str = "text") -> Da
     learned = docs.where(F.coalesce(training, F.lit(False))).select(docs[text].alias("text"))
     words = learned.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("types")).first()
-    texts = learned.count()
+    frequency = np.zeros(256, np.int64)
+    for r in learned.mapInArrow(_count_bytes, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect():
+        frequency[r.byte] = r.n
+    texts = int(frequency[END])
     tokens, types = total.n + texts, total.types + (texts > 0)
     top = words.where(F.col("n") * COMMON_WORDS >= max(tokens, 1)).toPandas()
     keys = top["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     common = spark.sparkContext.broadcast((keys[order], top["n"].to_numpy()[order], tokens, types, texts))
-    model = spark.sparkContext.broadcast(train_mixer(learned))
+    model = spark.sparkContext.broadcast(train_mixer(learned, frequency))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", docs[text].alias("text"))
     parts = rows.mapInArrow(_document_scores(model, common),
-                            "row long, doc_id long, key long, times long, length long, known long, base double, score double")
+                            "row long, doc_id long, key long, times long, length long, known long, base double, score double, size long")
     n, rare = F.coalesce("n", F.lit(0)), F.col("times") > 0
     return (parts.join(words, "key", "left")
             .groupBy("row").agg(
                 F.max("doc_id").alias("doc_id"), F.sum("length").alias("n_tokens"),
                 F.sum(F.when(rare, F.when(n > 0, F.col("times")).otherwise(0)).otherwise(F.col("known"))).alias("n_known"),
                 F.sum(F.when(rare, F.col("times") * F.log10((n + 1) / F.lit(float(tokens + types + 1)))).otherwise(F.col("base"))).alias("base_score"),
-                F.sum("score").alias("score"))
-            .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"))
+                F.sum("score").alias("score"), F.sum("size").alias("size"))
+            .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score",
+                    (F.col("score") / F.col("size") * F.lit(-float(np.log2(10)))).alias("bits_per_byte")))

@@ -101,6 +101,65 @@ def test_base_likelihood_equals_word_counts(docs, texts):
         assert np.isfinite(r.score) and r.score < 0
 
 
+def test_likelihood_equals_a_bit_by_bit_reading(texts):
+    import pyarrow as pa
+
+    from bookmart.llm.textblocks import blocks
+
+    m = context_mixing
+    column = pa.array(texts.values())
+    [block] = blocks(column)
+    spelling = m.Spelling(np.bincount(block.data, minlength=256))
+    counts = np.zeros((len(m.CONTEXTS), 1 << m.BITS, 2), np.uint32)
+    m.add_counts(counts, spelling, block)
+    model = m.Mixer(spelling, *m.opinions(counts))
+    scores, sizes = model.read(block)
+
+    seen = np.zeros_like(counts)
+    for text, score, size in zip(texts.values(), scores, sizes, strict=True):
+        data = b" ".join(words_of(text)).lower() + b"\xff"
+        assert size == len(data)
+        weights, steps, total = m.WEIGHTS.astype(float), np.zeros(m.WEIGHTS.shape), 0.0
+        n = 0
+        for i, byte in enumerate(data):
+            word = data[:i].rpartition(b" ")[2]
+            slots = []
+            for k, length in enumerate(m.CONTEXTS):
+                past = int.from_bytes((word[-8:] if length == m.WORD else data[max(i - length, 0):i]), "big")
+                slots.append((((past ^ past >> 29) + k + 1) * 0x9E3779B97F4A7C15 % 2**64) >> 64 - m.BITS)
+            for at in range(spelling.first[byte], spelling.first[byte] + spelling.size[byte]):
+                bit, here = spelling.bit[at], [s ^ spelling.known[at] for s in slots]
+                for k, s in enumerate(here):
+                    seen[k, s, bit] += 1
+                x = np.array([model.opinion[k, s] for k, s in enumerate(here)]) / m.SCALE
+                gate = model.gate[here[-1]]
+                p = 1 / (1 + np.exp(-np.clip(weights[gate] @ x, -15, 15)))
+                total += np.log10(p if bit else 1 - p)
+                steps[gate] += (bit - p) * x
+                n += 1
+                if n % m.STEP == 0:
+                    weights, steps = weights + m.RATE * steps, np.zeros(steps.shape)
+        assert score == pytest.approx(total, rel=1e-3)
+    assert (seen == counts).all()
+
+
+def test_long_texts_are_read_in_parts(monkeypatch, texts):
+    import pyarrow as pa
+
+    from bookmart.llm.textblocks import blocks
+
+    [block] = blocks(pa.array(texts.values()))
+    spelling = context_mixing.Spelling(np.full(256, 1))  # eight bits a byte, so that parts end with a step
+    whole, parts = (np.zeros((len(context_mixing.CONTEXTS), 1 << context_mixing.BITS, 2), np.uint32) for _ in range(2))
+    context_mixing.add_counts(whole, spelling, block)
+    model = context_mixing.Mixer(spelling, *context_mixing.opinions(whole))
+    expected = model.read(block)[0]
+    monkeypatch.setattr(context_mixing, "WINDOW", 64)
+    context_mixing.add_counts(parts, spelling, block)
+    assert (whole == parts).all()
+    assert model.read(block)[0] == pytest.approx(expected, rel=1e-5)
+
+
 def test_likelihood_depends_on_the_order_of_words(spark, texts):
     from pyspark.sql import functions as F
 
