@@ -31,11 +31,11 @@ from bookmart.llm.textblocks import IS_SPACE, LOWER, Block, blocks
 from bookmart.session import checkpoint_root
 
 WORD = 0  # the context of the current word so far
-CONTEXTS = (2, 3, 4, 5, 6, WORD)  # bytes of context of each predictor
+CONTEXTS = (2, 3, 4, 6, WORD)  # bytes of context of each predictor
 BITS = 21  # of each predictor's table
 GATES = (1, 16)  # a gate opens when the word has gone this way so often
 # What a text starts with, by gate: new words lean on short contexts, common ones on long ones.
-WEIGHTS = np.array([[.35, .35, .35, .2, .2, .3], [.3, .3, .3, .25, .25, .25], [.1, .2, .3, .3, .3, .15]], np.float32)
+WEIGHTS = np.array([[.4, .4, .4, .2, .3], [.3, .3, .4, .3, .3], [.1, .2, .4, .4, .2]], np.float32)
 STEP, RATE = 256, 0.002  # bits between two changes of a text's weights; how far they move
 FEW = 40  # counts below this are judged by what followed equal counts
 SCALE = 12.7  # log-odds up to 10 are kept as whole numbers up to 127
@@ -69,7 +69,7 @@ class Spelling:
         before = [(s[:k // 4 * 4], int("1" + s[k // 4 * 4:k], 2)) for s in spelled for k in range(len(s))]
         lines = {start: k for k, start in enumerate(dict.fromkeys(start for start, _ in before))}
         line = np.random.default_rng(11).permutation(1 << BITS - 4)
-        self.known = np.array([line[lines[start]] << 4 | rest for start, rest in before], np.int32)
+        self.known = np.array([line[lines[start]] << 4 | rest for start, rest in before])
 
 
 def symbols(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +104,7 @@ def contexts(data: np.ndarray, lo: int, hi: int) -> Iterator[np.ndarray]:
     for k, length in enumerate(CONTEXTS):
         context = (word if length == WORD else past & _LAST[length])[skip:]
         context = ((context ^ context >> np.uint64(29)) + np.uint64(k + 1)) * np.uint64(0x9E3779B97F4A7C15)
-        yield (context >> np.uint64(64 - BITS)).astype(np.int32)
+        yield (context >> np.uint64(64 - BITS)).view(np.int64)
 
 
 def opinions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,8 +159,8 @@ class Mixer:
         bits = np.add.reduceat(length, ends - size)
         spare = -bits % STEP
         length[ends - 1] += spare
-        begin = np.cumsum(length) - length
-        number = np.arange(length.sum(), dtype=np.int32) + np.repeat((code.first[part] - begin).astype(np.int32), length)
+        owner = np.repeat(np.arange(len(part)), length)  # the byte of each bit
+        number = np.arange(len(owner)) + (code.first[part] - np.cumsum(length) + length).take(owner)
         filler = np.repeat(np.cumsum(bits + spare) - np.cumsum(spare), spare) + np.arange(spare.sum())
         number[filler] = 0
         known, sign = code.known.take(number), (2 * code.bit - 1).take(number)
@@ -168,25 +168,28 @@ class Mixer:
         sign = sign.reshape(-1, STEP)
         x = np.empty((len(sign), len(CONTEXTS), STEP), np.int8)
         for k, context in enumerate(contexts(data, lo, lo + len(part))):
-            slots = np.repeat(context, length) ^ known
+            slots = context.take(owner)
+            slots ^= known
             x[:, k] = self.opinion[k].take(slots).reshape(-1, STEP)
         gate = self.gate.take(slots).reshape(-1, STEP)
         # All texts advance together, the longest first, so that those still going are the first ones.
         steps = (bits + spare) // STEP
         order = np.argsort(-steps, kind="stable")
         first, own, cost = (np.cumsum(steps) - steps)[order], weights[order], np.zeros(len(size))
+        gates, zero = np.arange(len(WEIGHTS), dtype=np.int8)[:, None], np.float32(0)
         going = np.searchsorted(-steps[order], -np.arange(steps.max()), "left")
         for step, n in enumerate(going):
             for a in range(0, n, TOGETHER):
                 some = slice(a, min(n, a + TOGETHER))
                 at = first[some] + step
                 opinion, truth = x[at].astype(np.float32), sign[at].astype(np.float32)
-                chosen = gate[at][:, None] == np.arange(len(WEIGHTS), dtype=np.int8)[:, None]
-                z = np.einsum("tgb,tgb->tb", own[some] @ opinion, chosen) * truth
-                wrong = np.exp(z.clip(-15 * SCALE, 15 * SCALE) * np.float32(-1 / SCALE))
-                cost[some] += np.log1p(wrong).sum(1, dtype=np.float64)
-                error = truth * wrong / (1 + wrong)
-                own[some] += np.float32(RATE / SCALE) * ((error[:, None] * chosen) @ opinion.transpose(0, 2, 1))
+                chosen = gate[at][:, None] == gates
+                z = np.where(chosen, own[some] @ opinion, zero).sum(1) * truth
+                z *= np.float32(-1 / SCALE)
+                odds = np.exp(np.clip(z, -15, 15, out=z), out=z) + 1  # against the true bit, plus one
+                cost[some] += np.log(odds).sum(1, dtype=np.float64)
+                error = truth * (z / odds)
+                own[some] += np.float32(RATE / SCALE) * (np.where(chosen, error[:, None], zero) @ opinion.transpose(0, 2, 1))
         weights[order] = own
         total = np.empty(len(size))
         total[order] = cost
@@ -210,15 +213,16 @@ def add_counts(counts: np.ndarray, spelling: Spelling, block: Block) -> None:
         hi = min(lo + 4 * WINDOW, len(data))
         for k, context in enumerate(contexts(data, lo, hi)):
             # Equal bytes in equal contexts are counted first, then added once.
-            pairs = context << 8 | data[lo:hi]
+            pairs = context.astype(np.int32) << 8 | data[lo:hi]
             pairs.sort()
             new = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
             times, pairs = np.diff(np.append(new, len(pairs))), pairs[new]
             byte = pairs & 255
             length = spelling.size[byte]
-            number = np.arange(length.sum()) + np.repeat(spelling.first[byte] - np.cumsum(length) + length, length)
-            slots = np.repeat(pairs >> 8, length) ^ spelling.known[number]
-            np.add.at(counts[k].reshape(-1), slots << 1 | spelling.bit[number], np.repeat(times, length).astype(np.uint32))
+            owner = np.repeat(np.arange(len(pairs)), length)  # the pair of each bit
+            number = np.arange(len(owner)) + (spelling.first[byte] - np.cumsum(length) + length).take(owner)
+            slots = (pairs >> 8).take(owner) ^ spelling.known.take(number)
+            np.add.at(counts[k].reshape(-1), slots << 1 | spelling.bit.take(number), times.astype(np.uint32).take(owner))
 
 
 def _context_counts(spelling: Spelling) -> Callable:
