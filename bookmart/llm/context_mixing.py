@@ -40,7 +40,7 @@ STEP, RATE = 256, 0.002  # bits between two changes of a text's weights; how far
 FEW = 40  # counts below this are judged by what followed equal counts
 SCALE = 12.7  # log-odds up to 10 are kept as whole numbers up to 127
 BLANK, END = 0x20, 0xFF  # the end closes each text; no UTF-8 text holds this byte
-WINDOW = 1 << 20  # bytes looked up at once
+WINDOW = 1 << 19  # bytes looked up at once
 TOGETHER = 256  # texts whose weights move in one call
 PIECES = 64  # a table is summed in so many parts
 COMMON_WORDS = 1_000_000  # words with at least this part of all tokens; there can be no more of them
@@ -209,8 +209,8 @@ def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def add_counts(counts: np.ndarray, spelling: Spelling, block: Block) -> None:
     """Add the bits of all texts of a block to the counts (predictor, slot, bit)."""
     data, _ = symbols(block)
-    for lo in range(0, len(data), 4 * WINDOW):
-        hi = min(lo + 4 * WINDOW, len(data))
+    for lo in range(0, len(data), 2 * WINDOW):
+        hi = min(lo + 2 * WINDOW, len(data))
         for k, context in enumerate(contexts(data, lo, hi)):
             # Equal bytes in equal contexts are counted first, then added once.
             pairs = context.astype(np.int32) << 8 | data[lo:hi]
@@ -232,8 +232,8 @@ def _context_counts(spelling: Spelling) -> Callable:
         for batch in batches:
             for block in blocks(batch.column(0)):
                 add_counts(counts, spelling, block)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(PIECES), pa.int64()), pa.array([p.tobytes() for p in np.split(counts.ravel(), PIECES)])], names=["piece", "counts"])
+        for number, piece in enumerate(np.split(counts.reshape(-1), PIECES)):
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([piece.tobytes()])], names=["piece", "counts"])
     return run
 
 
