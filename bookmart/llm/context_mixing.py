@@ -311,13 +311,12 @@ def _document_scores(shared, counted) -> Callable:
 
 
 def text_likelihood(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
-    """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score and score (log10 probabilities),
-    bits_per_byte.
+    """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score, score and bits_per_byte.
 
-    ``training`` says which rows to learn from; null counts as no. ``score`` is that of the text's lower-cased
-    words in their order, ``base_score`` that of word counts with one added to each; ``bits_per_byte`` is the former's cost. A null or empty text is its end alone.
-    Repeated rows are scored each on its own. Without a training text every bit is as likely as not; an empty
-    table gives an empty result. Only the id and the text are read.
+    ``training`` says which rows to learn from; null counts as no. ``score`` is the log10 probability of the text's
+    lower-cased words in their order, and ``bits_per_byte`` its cost; ``base_score`` is that of word counts with one
+    added to each. A null or empty text is its end alone. Repeated rows are scored each on its own. Without a
+    training text every bit is as likely as not; an empty table gives an empty result. Only the id and the text are read.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
