@@ -141,3 +141,12 @@ def test_request_validation_and_replies(spark, small_dir):
     assert json.loads(out[5][1]) == {"results": []}
     first = json.loads(out[1][1])["results"]
     assert 1 <= len(first) <= 2 and all(set(x) == {"title"} for x in first)
+
+
+def test_text_search_ranks_every_request(spark, small_dir):
+    index = search.build_index(spark.read.parquet(f"{small_dir}/book_records.parquet"))
+    bodies = [(n, f'{{"query": "{q}", "columns": ["title"], "limit": {k}}}') for n, (q, k) in enumerate([("magic war", 2), ("War MAGIC", 7), ("magic", 4000)])]
+    rows = search.text_search(index, spark.createDataFrame(bodies, "request_id long, body string")).collect()
+    found = {n: [(r.book_id, r.score) for r in sorted(rows, key=lambda r: r["rank"]) if r.request_id == n] for n in range(3)}
+    assert len(found[0]) == 2 and len(found[1]) == 7 and found[1][:2] == found[0]
+    assert len(found[2]) == index.term_stats.where("term = 'magic'").first().doc_freq
