@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from bookmart.operators import abstracts, meaning
@@ -66,3 +67,20 @@ def test_search_finds_synonyms_and_nearly_all_of_the_exact_ranking(spark, data_r
     assert len(magic) == 10 and all("sorcerer" not in t and any(w in t for w in FANTASY) for t in magic)
     assert {query for query, *_ in near} == {"sorcerer warlock", "war history battles", "love romance", "robot", "grief"}
     assert len(near & exact) >= 0.9 * len(exact)
+
+
+def test_part_of_a_list_gives_the_closest_documents(monkeypatch):
+    monkeypatch.setattr(meaning, "PRODUCTS", 500)
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(-2, 3, (150, 2)) + 0.5
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    books = [None if n % 7 == 0 else n % 40 for n in range(150)]
+    documents = pa.table({"doc_id": [f"{n:03d}" for n in range(150)], "book_id": books, "vector": vectors.tolist()})
+    queries = pa.table({"query_id": range(20), "q": vectors[:20].tolist(), "most": [1, 5, 30, 1000] * 5})
+    found = meaning.closest_of_part(documents, queries).to_pylist()
+    for n, k in enumerate(queries["most"].to_pylist()):
+        def order(d):
+            return -round(float(vectors[n] @ vectors[d]), 6), books[d] is None, books[d] or 0, d
+        mine = sorted((int(r["doc_id"]) for r in found if r["query_id"] == n), key=order)
+        assert mine[:k] == sorted(range(150), key=order)[:k]
+        assert len(mine) == len(set(mine)) and len(mine) <= k * 25
