@@ -14,6 +14,7 @@ from bookmart.operators import incremental as incr
 from bookmart.plans.build import gold_refresh
 from bookmart.plans.loads import bronze_shape, parse_staged
 from bookmart.schemas import BRONZE_COLUMNS, NEW_ID_THRESHOLD, RAW_TABLE
+from bookmart.session import kept_rows
 from bookmart.sources import staged_csv
 from bookmart.sources.store import Warehouse
 
@@ -59,7 +60,7 @@ def record_drops(wh: Warehouse, lines: DataFrame) -> DataFrame:
     parsed = parse_staged(lines)
     number = len(wh.segments("recorded_files", "audit"))
     wh.append("csv_rejects", parsed.where("reason != ''").select("file_name", "line_no", "record", "reason"), f"drops-{number}", "audit")
-    states = history.drop_states(staged_csv.typed(parsed.where("reason = ''")), uploads).checkpoint()
+    states = kept_rows(history.drop_states(staged_csv.typed(parsed.where("reason = ''")), uploads), "states")
     wh.replace("book_history", history.extended(wh.read("book_history"), states))
     wh.append("recorded_files", uploads.select("file_name"), f"drops-{number}", "audit")
     return states.select("book_id").distinct()
@@ -75,10 +76,10 @@ def correction_load(wh: Warehouse, lines: DataFrame, labels: DataFrame) -> None:
     stored = wh.read(RAW_TABLE)
     before = stored.select("book_id", F.struct(*history.DETAILS).alias("old"))
     current = history.current_books(wh.read("book_history")).join(before, "book_id", "left")
-    rows = current.where(~F.struct(*history.DETAILS).eqNullSafe(F.col("old"))).select(*BRONZE_COLUMNS).checkpoint()
+    rows = kept_rows(current.where(~F.struct(*history.DETAILS).eqNullSafe(F.col("old"))).select(*BRONZE_COLUMNS), "changed")
     ids = rows.select("book_id")
     if not ids.isEmpty():
-        bronze = stored.join(ids, "book_id", "left_anti").unionByName(bronze_shape(rows, stored.columns)).checkpoint()
+        bronze = kept_rows(stored.join(ids, "book_id", "left_anti").unionByName(bronze_shape(rows, stored.columns)), "bronze")
         replace_books(wh, rows, ids, bronze, labels, short_labels=False)
         gold_refresh(wh)
         wh.replace(RAW_TABLE, bronze)  # last: until then a repeated call finds the same changes
@@ -109,7 +110,7 @@ def withdraw_files(wh: Warehouse, lines: DataFrame, names: DataFrame, labels: Da
     names = names.join(wh.read("loaded_files", "audit"), "file_name", "left_semi").distinct().checkpoint()
     if names.isEmpty():
         return
-    records = staged_csv.csv_ingest(lines.join(names, "file_name", "left_semi")).checkpoint()
+    records = kept_rows(staged_csv.csv_ingest(lines.join(names, "file_name", "left_semi")), "withdrawn")
     identity = F.xxhash64(*BRONZE_COLUMNS)
     columns = wh.read(RAW_TABLE).columns
     for segment in wh.segments("loaded_files", "audit"):
