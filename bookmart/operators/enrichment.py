@@ -9,6 +9,7 @@ from bookmart.functions import preview
 from bookmart.functions.numeric import round_half_away
 from bookmart.operators.text import distinct_texts, sentiments, summaries, text_id
 from bookmart.schemas import BRONZE_COLUMNS, ENRICHMENT_COLUMNS
+from bookmart.session import kept_rows
 
 
 class Enricher:
@@ -26,6 +27,8 @@ class Enricher:
         texts = distinct_texts(base)
         values = summaries(texts, self.stop_terms, self.n_sentences).join(sentiments(texts, self.lexicon), "text_id", "left").select(
             "text_id", F.coalesce("ai_sentiment", F.lit(0.0)).alias("ai_sentiment"), "ai_summary")
+        # Stored, so that the join only meets two plain inputs and Spark can split a text that very many rows share.
+        values = kept_rows(values, "enrichment")
         return base.withColumn("text_id", text_id(F.col("description"))).join(values, "text_id", "left").select(*base.columns, "ai_sentiment", "ai_summary")
 
     def fill_missing(self, df: DataFrame) -> DataFrame:

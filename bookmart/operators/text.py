@@ -2,6 +2,8 @@
 
 Each distinct text is scored once. Its words travel with a digest of the text, not with the text itself, and meet the
 lexicon or the stop list in a join, so lists of any size take the same path; Spark broadcasts a list that proves small.
+Lists of words are unfolded with the outer forms: the others add a filter to each reading of the texts, which then differ
+and are moved once for each use instead of once for all.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from bookmart.operators.joins import broadcast_if_small
 
 # Constant of the score normalisation s / sqrt(s^2 + alpha), as in VADER.
 NORMALISATION_ALPHA = 15.0
+TEXTS_PER_TASK = 5000  # each word of a text is a row of its own for a while
 OUTER_SPACE = r"^[\p{IsWhite_Space}\x1c-\x1f]++|(?<![\p{IsWhite_Space}\x1c-\x1f])[\p{IsWhite_Space}\x1c-\x1f]++\z"
 
 
@@ -31,15 +34,18 @@ def text_id(text: Column) -> Column:
 
 
 def distinct_texts(df: DataFrame, text: str = "description") -> DataFrame:
-    """(text_id, text) for every distinct non-NULL text."""
-    return df.where(F.col(text).isNotNull()).select(text_id(F.col(text)).alias("text_id"), F.col(text).alias("text")).dropDuplicates(["text_id"])
+    """(text_id, text) for every distinct non-NULL text, dealt out so that a task's memory does not grow with their number."""
+    described = df.where(F.col(text).isNotNull())
+    parts = described.count() // TEXTS_PER_TASK + 1
+    digest = F.coalesce(text_id(F.col(text)), F.lit(""))  # never NULL, so no reading of the texts adds a test for it
+    return described.select(digest.alias("text_id"), F.col(text).alias("text")).repartition(parts, "text_id").distinct()
 
 
 def sentiments(texts: DataFrame, lexicon: DataFrame, alpha: float = NORMALISATION_ALPHA) -> DataFrame:
     """(text_id, ai_sentiment) for every text with a lexicon word: summed weights, flipped after a negator, normalised."""
     words, negators = (broadcast_if_small(f) for f in lexicon_frames(lexicon))
     listed = texts.select("text_id", tokens(F.col("text")).alias("term")).withColumn("before", F.concat(F.array(F.lit("")), "term"))
-    pairs = listed.select("text_id", F.explode(F.arrays_zip("term", "before")).alias("pair")).select("text_id", "pair.*")
+    pairs = listed.select("text_id", F.explode_outer(F.arrays_zip("term", "before")).alias("pair")).select("text_id", "pair.*")
     hits = pairs.join(words, "term").join(negators.select(F.col("term").alias("before"), F.lit(-1.0).alias("sign")), "before", "left")
     s = F.col("s")
     return hits.groupBy("text_id").agg(F.sum(F.col("weight") * F.coalesce("sign", F.lit(1.0))).alias("s")).select(
@@ -59,8 +65,8 @@ def summaries(texts: DataFrame, stop_terms: DataFrame, n: int = 2) -> DataFrame:
     sentence gives itself trimmed.
     """
     cut = texts.select("text_id", "text", sentences(F.col("text")).alias("sentences"))
-    words = cut.select("text_id", F.posexplode("sentences").alias("number", "sentence")).select(
-        "text_id", "number", F.explode(tokens(F.col("sentence"))).alias("term")).groupBy("text_id", "term", "number").agg(F.count("*").alias("n"))
+    words = cut.select("text_id", F.posexplode_outer("sentences").alias("number", "sentence")).select(
+        "text_id", "number", F.explode_outer(tokens(F.col("sentence"))).alias("term")).where("term is not null").groupBy("text_id", "term", "number").agg(F.count("*").alias("n"))
     words = words.withColumn("frequency", F.sum("n").over(Window.partitionBy("text_id", "term")))
     stop = stop_terms.select(F.lower(F.trim("term")).alias("term")).distinct()
     scored = words.join(broadcast_if_small(stop), "term", "left_anti").groupBy("text_id", "number").agg((F.sum(F.col("n") * F.col("frequency")) / F.sum("n")).alias("score"))
