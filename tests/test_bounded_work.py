@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from bookmart.operators import approx, text
+from bookmart.operators import approx, search, text
 from bookmart.plans.loads import parse_staged
 from bookmart.schemas import BRONZE_HEADER
 from bookmart.session import new_workspace
@@ -41,3 +41,12 @@ def test_author_counts_do_not_multiply_with_repeated_facts(spark):
     found = approx.approx_author_book_counts(bridge, facts, authors)
     assert {tuple(r) for r in found.collect()} == {("Ann", 2), ("Bo", 1)}
     assert re.search("LeftSemi", found._jdf.queryExecution().optimizedPlan().toString())
+
+
+def test_postings_are_counted_where_their_document_is_read(spark):
+    books = [(1, 10, "The sea", "Ann", "Sea, SEA and land", 7), (2, None, None, None, None, 0), (3, 12, "Land", None, "", 1)]
+    docs = spark.createDataFrame(books, "doc_id long, book_id long, title string, authors string, description string, doc_len long")
+    postings = search.postings_of(docs)
+    assert "Exchange" not in postings._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, postings.collect())) == [
+        ("and", 1, 10, 1, 7), ("ann", 1, 10, 1, 7), ("land", 1, 10, 1, 7), ("land", 3, 12, 1, 1), ("sea", 1, 10, 3, 7), ("the", 1, 10, 1, 7)]
