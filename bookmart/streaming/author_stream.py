@@ -29,6 +29,7 @@ from bookmart.operators import silver
 from bookmart.operators.keys import with_surrogate_key
 from bookmart.plans.build import gold_refresh
 from bookmart.schemas import BRONZE_COLUMNS, NEW_ID_THRESHOLD, RAW_TABLE
+from bookmart.session import side_by_side
 from bookmart.sources.store import Warehouse
 from bookmart.streaming.file_ingest import batch_segment, ingest_batch, staged_stream
 
@@ -44,35 +45,43 @@ def maintain_silver(wh: Warehouse, seg: str, labels: DataFrame, min_book_id: int
     def before(t: str) -> DataFrame:
         return wh.read(t, exclude_segment=seg)
 
-    wh.append("dim_language", incr.incr_dim_language(new_rows, before("dim_language"), labels,
-                                                     short_names=short_labels), seg)
-    wh.append("dim_publication_year", incr.incr_dim_publication_year(new_rows, before("dim_publication_year"),
-                                                                     short_century=short_labels), seg)
-    books_before = before("dim_book")
-    base_ids = wh.read_segment("dim_book", BASE_SEGMENT).where(F.col("book_id").isNotNull()).select("book_id").distinct()
-    tuples = silver.book_members(new_rows).join(base_ids, "book_id", "left_anti")
-    cond = [tuples[c].eqNullSafe(books_before[c]) for c in ("book_id", "title", "image_url", "description")]
-    fresh = tuples.join(books_before.select("book_id", "title", "image_url", "description"), cond, "left_anti")
-    wh.append("dim_book", with_surrogate_key(fresh, "book_key", books_before), seg)
-    wh.append("dim_author", incr.incr_dim_author(new_rows, before("dim_author")), seg)
-
+    def add_books() -> None:
+        books_before = before("dim_book")
+        base_ids = wh.read_segment("dim_book", BASE_SEGMENT).where(F.col("book_id").isNotNull()).select("book_id").distinct()
+        tuples = silver.book_members(new_rows).join(base_ids, "book_id", "left_anti")
+        cond = [tuples[c].eqNullSafe(books_before[c]) for c in ("book_id", "title", "image_url", "description")]
+        fresh = tuples.join(books_before.select("book_id", "title", "image_url", "description"), cond, "left_anti")
+        wh.append("dim_book", with_surrogate_key(fresh, "book_key", books_before), seg)
+
+    side_by_side(
+        lambda: wh.append("dim_language", incr.incr_dim_language(new_rows, before("dim_language"), labels, short_names=short_labels), seg),
+        lambda: wh.append("dim_publication_year", incr.incr_dim_publication_year(
+            new_rows, before("dim_publication_year"), short_century=short_labels), seg),
+        add_books,
+        lambda: wh.append("dim_author", incr.incr_dim_author(new_rows, before("dim_author")), seg),
+    )
     books = wh.read("dim_book")
     inserted = wh.read_segment("dim_book", seg)
-    authors = wh.read("dim_author")
-    pairs = silver.bridge_pairs(silver.author_pairs(new_rows), books, authors).unionByName(
-        silver.bridge_pairs(silver.author_pairs(old_rows), inserted, authors)
-    ).distinct()
-    bridge_new = pairs.join(before("bridge_book_author").select("book_key", "author_key"),
-                            ["book_key", "author_key"], "left_anti")
-    wh.append("bridge_book_author", bridge_new, seg)
-
-    langs, years = wh.read("dim_language"), wh.read("dim_publication_year")
-    delta = silver.fact_members(new_rows, books, langs, years).unionByName(
-        silver.fact_members(old_rows, inserted, langs, years)
-    )
-    base_rated = wh.read_segment("fact_book_ratings", BASE_SEGMENT).select("book_key").distinct()
-    facts = delta.join(base_rated, "book_key", "left_anti")
-    wh.append("fact_book_ratings", with_surrogate_key(facts, "fact_key", before("fact_book_ratings")), seg)
+
+    def add_pairs() -> None:
+        authors = wh.read("dim_author")
+        pairs = silver.bridge_pairs(silver.author_pairs(new_rows), books, authors).unionByName(
+            silver.bridge_pairs(silver.author_pairs(old_rows), inserted, authors)
+        ).distinct()
+        bridge_new = pairs.join(before("bridge_book_author").select("book_key", "author_key"),
+                                ["book_key", "author_key"], "left_anti")
+        wh.append("bridge_book_author", bridge_new, seg)
+
+    def add_facts() -> None:
+        langs, years = wh.read("dim_language"), wh.read("dim_publication_year")
+        delta = silver.fact_members(new_rows, books, langs, years).unionByName(
+            silver.fact_members(old_rows, inserted, langs, years)
+        )
+        base_rated = wh.read_segment("fact_book_ratings", BASE_SEGMENT).select("book_key").distinct()
+        facts = delta.join(base_rated, "book_key", "left_anti")
+        wh.append("fact_book_ratings", with_surrogate_key(facts, "fact_key", before("fact_book_ratings")), seg)
+
+    side_by_side(add_pairs, add_facts)
 
 
 def run_author_stream(spark: SparkSession, landing_dir: str, wh: Warehouse, labels: DataFrame,

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+import threading
 
 from pyspark.sql import functions as F
 
 from bookmart.operators import approx, search, text
 from bookmart.plans.loads import parse_staged
 from bookmart.schemas import BRONZE_HEADER
-from bookmart.session import new_workspace
+from bookmart.session import new_workspace, side_by_side
 from bookmart.sources.store import Warehouse
 
 
@@ -50,3 +51,8 @@ def test_postings_are_counted_where_their_document_is_read(spark):
     assert "Exchange" not in postings._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, postings.collect())) == [
         ("and", 1, 10, 1, 7), ("ann", 1, 10, 1, 7), ("land", 1, 10, 1, 7), ("land", 3, 12, 1, 1), ("sea", 1, 10, 3, 7), ("the", 1, 10, 1, 7)]
+
+
+def test_independent_steps_run_at_the_same_time(spark):
+    met = threading.Barrier(2, timeout=60)  # each step waits for the other
+    assert side_by_side(lambda: (met.wait(), spark.range(3).count())[1], lambda: (met.wait(), "b")[1]) == [3, "b"]
