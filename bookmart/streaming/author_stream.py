@@ -54,6 +54,7 @@ def maintain_silver(wh: Warehouse, seg: str, labels: DataFrame, min_book_id: int
         wh.append("dim_book", with_surrogate_key(fresh, "book_key", books_before), seg)
 
     side_by_side(
+        wh.spark,
         lambda: wh.append("dim_language", incr.incr_dim_language(new_rows, before("dim_language"), labels, short_names=short_labels), seg),
         lambda: wh.append("dim_publication_year", incr.incr_dim_publication_year(
             new_rows, before("dim_publication_year"), short_century=short_labels), seg),
@@ -81,7 +82,7 @@ def maintain_silver(wh: Warehouse, seg: str, labels: DataFrame, min_book_id: int
         facts = delta.join(base_rated, "book_key", "left_anti")
         wh.append("fact_book_ratings", with_surrogate_key(facts, "fact_key", before("fact_book_ratings")), seg)
 
-    side_by_side(add_pairs, add_facts)
+    side_by_side(wh.spark, add_pairs, add_facts)
 
 
 def run_author_stream(spark: SparkSession, landing_dir: str, wh: Warehouse, labels: DataFrame,

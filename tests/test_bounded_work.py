@@ -55,4 +55,4 @@ def test_postings_are_counted_where_their_document_is_read(spark):
 
 def test_independent_steps_run_at_the_same_time(spark):
     met = threading.Barrier(2, timeout=60)  # each step waits for the other
-    assert side_by_side(lambda: (met.wait(), spark.range(3).count())[1], lambda: (met.wait(), "b")[1]) == [3, "b"]
+    assert side_by_side(spark, lambda: (met.wait(), spark.range(3).count())[1], lambda: (met.wait(), "b")[1]) == [3, "b"]
