@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookmart.functions import tokens
+from bookmart.operators.joins import broadcast_if_small
+from bookmart.operators.text import distinct_texts
 
 START, END = "<s>", "</s>"
 BEAM, MAX_WORDS = 8, 12
@@ -66,17 +68,16 @@ class Decoder:
         return chosen
 
 
-def text_cues(descriptions: DataFrame, cues: DataFrame) -> DataFrame:
-    """(description, cues map<word, score>): the mean cue of the text's distinct words that the model knows.
+def text_cues(texts: DataFrame, cues: DataFrame) -> DataFrame:
+    """(description, cues map<word, score>) for (text_id, text): the mean cue of the text's distinct words that the model knows.
 
-    Words travel with a hash of their text, not with the text itself.
+    The texts are dealt out by their id, so their words are looked up and summed where the text is and never moved.
     """
-    texts = descriptions.select(F.sha2("description", 256).alias("text_id"), "description")
-    words = texts.select("text_id", F.explode(F.array_distinct(tokens(F.col("description")))).alias("source_word"))
-    known = words.join(cues.select("source_word").distinct(), "source_word", "left_semi").groupBy("text_id").agg(F.count("*").alias("known"))
-    called = words.join(cues, "source_word").groupBy("text_id", "word").agg(F.sum("weight").alias("weight")).join(known, "text_id").groupBy("text_id").agg(
+    words = texts.select("text_id", F.explode_outer(F.array_distinct(tokens(F.col("text")))).alias("source_word"))
+    known = words.join(broadcast_if_small(cues.select("source_word").distinct()), "source_word", "left_semi").groupBy("text_id").agg(F.count("*").alias("known"))
+    called = words.join(broadcast_if_small(cues), "source_word").groupBy("text_id", "word").agg(F.sum("weight").alias("weight")).join(known, "text_id").groupBy("text_id").agg(
         F.map_from_entries(F.collect_list(F.struct("word", F.col("weight") * F.lit(CUE_WEIGHT) / F.col("known")))).alias("cues"))
-    return texts.join(called, "text_id", "left").select("description", "cues")
+    return texts.join(called, "text_id", "left").select(F.col("text").alias("description"), "cues")
 
 
 def abstractive_summaries(descriptions: DataFrame, bigrams: DataFrame, cues: DataFrame) -> DataFrame:
@@ -96,5 +97,4 @@ def abstractive_summaries(descriptions: DataFrame, bigrams: DataFrame, cues: Dat
             written = [f"{s[0].upper()}{s[1:]}." if s and d.strip() else None for s, d in zip(summaries, batch["description"], strict=True)]
             yield pd.DataFrame({"description": batch["description"], "ai_summary": written})
 
-    texts = descriptions.where("description is not null").select("description").distinct()
-    return text_cues(texts, cues).mapInPandas(write, "description string, ai_summary string")
+    return text_cues(distinct_texts(descriptions), cues).mapInPandas(write, "description string, ai_summary string")

@@ -7,7 +7,7 @@ import threading
 
 from pyspark.sql import functions as F
 
-from bookmart.operators import approx, search, text
+from bookmart.operators import abstracts, approx, search, text
 from bookmart.plans.loads import parse_staged
 from bookmart.schemas import BRONZE_HEADER
 from bookmart.session import new_workspace, side_by_side
@@ -56,3 +56,14 @@ def test_postings_are_counted_where_their_document_is_read(spark):
 def test_independent_steps_run_at_the_same_time(spark):
     met = threading.Barrier(2, timeout=60)  # each step waits for the other
     assert side_by_side(spark, lambda: (met.wait(), spark.range(3).count())[1], lambda: (met.wait(), "b")[1]) == [3, "b"]
+
+
+def test_words_of_a_text_are_not_moved_to_find_their_cues(spark):
+    texts = text.distinct_texts(spark.createDataFrame([("Sea and storm, sea",), ("storm",), ("xyzzy",)], "description string"))
+    cues = spark.createDataFrame([("sea", "voyage", 100), ("storm", "voyage", 50), ("storm", "peril", 30)], "source_word string, word string, weight long")
+    found = abstracts.text_cues(texts, cues)
+    moved = re.findall(r"hashpartitioning\(([^)]*)\)", found._jdf.queryExecution().executedPlan().toString())
+    assert not [m for m in moved if re.search(r"text_id.*, \w*word#|^source_word#.*text_id", m)]
+    unit = abstracts.CUE_WEIGHT
+    assert {r.description: {w: round(c / unit, 6) for w, c in (r.cues or {}).items()} for r in found.collect()} == {
+        "Sea and storm, sea": {"voyage": 75, "peril": 15}, "storm": {"voyage": 50, "peril": 30}, "xyzzy": {}}
