@@ -89,9 +89,9 @@ def contexts(data: np.ndarray, lo: int, hi: int) -> Iterator[np.ndarray]:
     """Per predictor, the hashed context of the bytes lo .. hi - 1; contexts end at the start of the text."""
     skip = min(lo, 8)
     near = data[lo - skip:hi]
-    at, past = np.arange(len(near)), np.zeros(len(near), np.uint64)
-    for k in range(1, 9):
-        past[k:] |= near[:-k].astype(np.uint64) << np.uint64(8 * (k - 1))
+    at = np.arange(len(near))
+    # The eight bytes before each place, read as one number whose lowest byte is the last of them.
+    past = np.ndarray(len(near), ">u8", np.concatenate([np.zeros(8, np.uint8), near]), strides=(1,)).astype(np.uint64)
 
     def since(mark: np.ndarray) -> np.ndarray:
         start = np.zeros(len(near), np.int64)
@@ -176,20 +176,23 @@ class Mixer:
         steps = (bits + spare) // STEP
         order = np.argsort(-steps, kind="stable")
         first, own, cost = (np.cumsum(steps) - steps)[order], weights[order], np.zeros(len(size))
-        gates, zero = np.arange(len(WEIGHTS), dtype=np.int8)[:, None], np.float32(0)
+        gates = np.arange(len(WEIGHTS), dtype=np.int8)[:, None]
         going = np.searchsorted(-steps[order], -np.arange(steps.max()), "left")
         for step, n in enumerate(going):
             for a in range(0, n, TOGETHER):
                 some = slice(a, min(n, a + TOGETHER))
                 at = first[some] + step
                 opinion, truth = x[at].astype(np.float32), sign[at].astype(np.float32)
-                chosen = gate[at][:, None] == gates
-                z = np.where(chosen, own[some] @ opinion, zero).sum(1) * truth
+                chosen = (gate[at][:, None] == gates).astype(np.float32)
+                z = own[some] @ opinion
+                z *= chosen
+                z = z.sum(1) * truth
                 z *= np.float32(-1 / SCALE)
                 odds = np.exp(np.clip(z, -15, 15, out=z), out=z) + 1  # against the true bit, plus one
                 cost[some] += np.log(odds).sum(1, dtype=np.float64)
                 error = truth * (z / odds)
-                own[some] += np.float32(RATE / SCALE) * (np.where(chosen, error[:, None], zero) @ opinion.transpose(0, 2, 1))
+                chosen *= error[:, None]
+                own[some] += np.float32(RATE / SCALE) * (chosen @ opinion.transpose(0, 2, 1))
         weights[order] = own
         total = np.empty(len(size))
         total[order] = cost
