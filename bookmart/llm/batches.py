@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookmart.llm.textblocks import Block, blocks
+from bookmart.llm.textblocks import SMALL_BLOCK, Block, blocks
 
 
 def add_text_columns(docs: DataFrame, text: str, keep: list[str], schema: str,
@@ -25,7 +25,7 @@ def add_text_columns(docs: DataFrame, text: str, keep: list[str], schema: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = compute()
         for batch in batches:
-            for block in blocks(batch.column(len(keep))):
+            for block in blocks(batch.column(len(keep)), SMALL_BLOCK):
                 found = measure(block)
                 yield pa.RecordBatch.from_arrays(
                     [c.slice(block.first, block.n) for c in batch.columns[:-1]] + [pa.array(found[c]) for c in names],

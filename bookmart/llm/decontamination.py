@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookmart.llm.id_filter import SLOT_BITS, SlotFilter
-from bookmart.llm.textblocks import Block, blocks, mix, window_hash
+from bookmart.llm.textblocks import SMALL_BLOCK, Block, blocks, mix, window_hash
 from bookmart.session import checkpoint_root
 
 # Word places of each window that count; every mask skips others.
@@ -82,7 +82,7 @@ def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _document_hits(known: SlotFilter, whole: list[int]) -> Callable:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column(1), SMALL_BLOCK):
                 rows, hashes = _word_hashes(block)
                 at, seeds, _ = _seeds(rows, hashes, whole)
                 hit = np.flatnonzero(known((seeds >> np.uint64(64 - SLOT_BITS)).astype(np.int64)))

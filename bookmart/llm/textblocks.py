@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 4 << 20
+SMALL_BLOCK = 2 << 20  # for work that holds many numbers per word
 
 # White space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 IS_SPACE = np.zeros(256, bool)
@@ -36,7 +37,7 @@ def _power_table(base: int, n: int) -> np.ndarray:
     """base**0 .. base**n modulo 2**64, kept between calls."""
     have = _powers.get(base)
     if have is None or len(have) <= n:
-        steps = np.full(max(n + 1, BLOCK_BYTES + 1), base, np.uint64)
+        steps = np.full(n + n // 8 + 1, base, np.uint64)
         steps[0] = 1
         have = _powers[base] = np.multiply.accumulate(steps)
     return have

@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from bookmart.llm import context_mixing, credentials, decontamination, fertility, near_duplicates, packing, pseudonyms, repeats, toxicity
+from bookmart.llm import context_mixing, credentials, decontamination, fertility, near_duplicates, packing, pseudonyms, repeats, textblocks, toxicity
 from bookmart.llm.cutting_stock import solve
 from bookmart.llm.run_index import RunIndex
 
@@ -316,3 +316,10 @@ def test_empty_tables_give_empty_results(docs):
     assert near_duplicates.near_duplicates(none).count() == 0
     assert repeats.remove_repeats(none).count() == 0
     assert credentials.find_credentials(none).count() == 0
+
+
+def test_hashing_short_texts_takes_little_memory(monkeypatch):
+    monkeypatch.setattr(textblocks, "_powers", {})
+    hashed = textblocks.SpanHash(np.frombuffer(b"sea storm sea", np.uint8))(np.array([0, 4, 10]), np.array([3, 9, 13]))
+    assert hashed[0] == hashed[2] != hashed[1]
+    assert sum(table.nbytes for table in textblocks._powers.values()) < 1000
